@@ -74,9 +74,14 @@ def conform(
     required: Sequence[str] = SENSOR_FIELDS,
     on_invalid: str = "fail",
     keep: Sequence[str] = (),
+    context: Sequence[str] = (),
 ) -> DataFrame:
     """Make decoded readings complete records; floats widen to double.
 
+    ``keep`` columns are carried through in front.  ``context`` columns (for
+    example ``partition`` and ``offset``) are named in the error message of
+    ``"fail"`` mode to locate the bad reading.
+
     ``on_invalid``:
 
     * ``"fail"``: the query stops on the first reading with a null required
@@ -96,9 +101,9 @@ def conform(
         return df.where(complete).select(*lead, *cols)
     if on_invalid != "fail":
         raise ValueError(f"on_invalid must be 'fail', 'drop' or 'flag', not {on_invalid!r}")
-    where = [F.lit(" at ")]
-    for c in keep:
-        where += [F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null")), F.lit(" ")]
+    where = [F.lit(" at")]
+    for c in [*keep, *context]:
+        where += [F.lit(f" {c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))]
     checked = []
     for f, c in zip(required, cols):
         msg = F.concat(F.lit(f"incomplete reading: required field '{f}' is null"), *where)
