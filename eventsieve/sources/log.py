@@ -74,14 +74,20 @@ def stream_log(
     path: str,
     schema: T.StructType = LOG_SCHEMA,
     files_per_trigger: int | None = None,
-    glob: str | None = None,
 ) -> DataFrame:
-    """A folder of log files as a stream; new files are new messages."""
+    """A stored log (a folder of files, or one file) as a stream.
+
+    New files landing in a folder are new messages.  A single file is read
+    through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        return reader.parquet(jpath.getParent().toString())
     return reader.parquet(path)
 
 
