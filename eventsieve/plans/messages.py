@@ -22,6 +22,149 @@ MESSAGES = "sensor_messages"
 POSITION = ["topic", "partition", "offset"]
 BATCH_MICROS = 120_000_000
 
+_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
+# Decoding rules in SQL: a value is read only when it is one JSON object;
+# each field must have the right JSON type; times are ISO-8601 date-times
+# (fraction truncated to microseconds, UTC without a zone) or epoch seconds.
+_DECODED = f"""
+m AS (SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                      AND json_type(decode(value)::JSON) = 'OBJECT'
+                     THEN decode(value)::JSON END AS doc
+      FROM sensor_messages),
+f AS (SELECT topic, "partition", "offset", "timestamp" AS arrived, key, value,
+             json_type(doc, '$.sensor_id') AS t_id,
+             json_extract_string(doc, '$.sensor_id') AS s_id,
+             json_type(doc, '$.temperature') AS t_temp,
+             json_extract_string(doc, '$.temperature') AS s_temp,
+             json_type(doc, '$.humidity') AS t_hum,
+             json_extract_string(doc, '$.humidity') AS s_hum,
+             json_type(doc, '$.timestamp') AS t_ts,
+             json_extract_string(doc, '$.timestamp') AS s_ts
+      FROM m),
+dec AS (SELECT topic, "partition", "offset", arrived, key, value,
+          CASE WHEN t_id IN ('UBIGINT', 'BIGINT')
+                    AND TRY_CAST(s_id AS BIGINT) BETWEEN -2147483648 AND 2147483647
+               THEN CAST(s_id AS INTEGER) END AS sensor_id,
+          CASE WHEN t_temp IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(s_temp AS DOUBLE)
+               WHEN t_temp = 'VARCHAR' AND s_temp = 'NaN' THEN CAST('NaN' AS DOUBLE) END
+            AS temperature,
+          CASE WHEN t_hum IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(s_hum AS FLOAT)
+               WHEN t_hum = 'VARCHAR' AND s_hum = 'NaN' THEN CAST('NaN' AS FLOAT) END AS humidity,
+          CASE WHEN t_ts IN ('UBIGINT', 'BIGINT') THEN to_timestamp(TRY_CAST(s_ts AS BIGINT))
+               WHEN t_ts = 'VARCHAR' AND regexp_matches(s_ts, '{_TS_TEXT}')
+               THEN TRY_CAST(
+                      CASE WHEN regexp_matches(s_ts, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+                           THEN regexp_replace(s_ts, '(\\.[0-9]{{6}})[0-9]+', '\\1')
+                           ELSE regexp_replace(s_ts, '(\\.[0-9]{{6}})[0-9]+', '\\1') || '+00:00'
+                      END AS TIMESTAMPTZ) END AS "timestamp"
+        FROM f),
+ok AS (SELECT * FROM dec WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL
+                           AND humidity IS NOT NULL AND "timestamp" IS NOT NULL)
+"""
+
+# The emitted message text: fields in order, NaN as a string, humidity as the
+# double value of its float, UTC milliseconds with a literal Z.
+_VALUE = """'{"sensor_id":' || sensor_id
+  || ',"temperature":' || CASE WHEN CAST(temperature AS VARCHAR) ILIKE '%nan' THEN '"NaN"'
+                               ELSE CAST(temperature AS VARCHAR) END
+  || ',"humidity":' || CASE WHEN CAST(humidity AS VARCHAR) ILIKE '%nan' THEN '"NaN"'
+                            ELSE CAST(CAST(humidity AS DOUBLE) AS VARCHAR) END
+  || ',"timestamp":"' || strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z"}'"""
+
+_FORWARDED = """,
+w AS (SELECT *, CAST(floor(epoch_us(arrived) / 120000000) AS BIGINT) AS batch FROM ok
+      WHERE "timestamp" > TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+bm AS (SELECT sensor_id, batch, max("timestamp") AS bmax FROM w GROUP BY sensor_id, batch),
+mk AS (SELECT sensor_id, batch, max(bmax) OVER (PARTITION BY sensor_id ORDER BY batch
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+       FROM bm),
+c AS (SELECT w.*, row_number() OVER (PARTITION BY w.sensor_id, w.batch, w."timestamp"
+                                     ORDER BY w."partition", w."offset") AS rn
+      FROM w JOIN mk ON w.sensor_id = mk.sensor_id AND w.batch = mk.batch
+      WHERE mk.mark IS NULL OR w."timestamp" > mk.mark),
+fwd AS (SELECT * FROM c WHERE rn = 1)
+"""
+
+READ_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM sensor_messages WHERE "partition" <> 0 OR "offset" >= 10000
+"""
+
+DECODE_MESSAGES_SQL = f"""WITH {_DECODED}
+SELECT topic, "partition", "offset", sensor_id, temperature, humidity, "timestamp" FROM dec
+"""
+
+_MISSING = """list_filter([CASE WHEN sensor_id IS NULL THEN 'sensor_id' END,
+                    CASE WHEN temperature IS NULL THEN 'temperature' END,
+                    CASE WHEN humidity IS NULL THEN 'humidity' END,
+                    CASE WHEN "timestamp" IS NULL THEN 'timestamp' END], lambda x: x IS NOT NULL)"""
+
+FLAG_INVALID_READINGS_SQL = f"""WITH {_DECODED}
+SELECT topic, "partition", "offset", sensor_id, temperature, CAST(humidity AS DOUBLE) AS humidity,
+       "timestamp", {_MISSING} AS missing
+FROM dec
+"""
+
+STREAM_QUARANTINE_INVALID_SQL = f"""WITH {_DECODED}
+SELECT topic, "partition", "offset", decode(value) AS value, {_MISSING} AS missing
+FROM dec WHERE len({_MISSING}) > 0
+"""
+
+DEDUP_MESSAGES_SQL = f"""WITH {_DECODED}{_FORWARDED}
+SELECT "partition", "offset", batch, CAST(sensor_id AS VARCHAR) AS key, {_VALUE} AS value FROM fwd
+"""
+
+SENSOR_DEDUP_STREAM_SQL = f"""WITH {_DECODED}{_FORWARDED}
+SELECT CAST(sensor_id AS VARCHAR) AS key, {_VALUE} AS value FROM fwd
+"""
+
+SENSOR_DEDUP_REPLAY_SQL = f"""WITH {_DECODED},
+c AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, "timestamp"
+                                   ORDER BY "partition", "offset") AS rn
+      FROM ok WHERE "timestamp" > TIMESTAMPTZ '1970-01-01 00:00:00+00')
+SELECT CAST(sensor_id AS VARCHAR) AS key, {_VALUE} AS value FROM c WHERE rn = 1
+"""
+
+MILLISECOND_COLLISIONS_SQL = f"""WITH {_DECODED}{_FORWARDED}
+SELECT sensor_id, date_trunc('millisecond', "timestamp") AS event_ms, count(*) AS readings
+FROM fwd GROUP BY sensor_id, date_trunc('millisecond', "timestamp") HAVING count(*) >= 2
+"""
+
+KEY_VALUE_MISMATCH_SQL = f"""WITH {_DECODED}
+SELECT topic, "partition", "offset", decode(key) AS key, sensor_id
+FROM dec
+WHERE sensor_id IS NOT NULL AND (key IS NULL OR decode(key) <> CAST(sensor_id AS VARCHAR))
+"""
+
+PARTITION_AFFINITY_CHECK_SQL = f"""WITH {_DECODED}
+SELECT sensor_id, count(DISTINCT "partition") AS partitions, count(*) AS messages
+FROM dec WHERE sensor_id IS NOT NULL
+GROUP BY sensor_id HAVING count(DISTINCT "partition") >= 2
+"""
+
+REPEATED_MESSAGES_SQL = """
+SELECT key, value, count(*) AS copies,
+       first("partition" ORDER BY "partition", "offset") AS first_partition,
+       first("offset" ORDER BY "partition", "offset") AS first_offset
+FROM sensor_messages GROUP BY key, value HAVING count(*) >= 2
+"""
+
+SILENCED_SENSORS_SQL = f"""WITH {_DECODED},
+fut AS (SELECT sensor_id, count(*) AS future_readings, max("timestamp") AS max_event_ts,
+               min(arrived) AS first_arrival
+        FROM ok WHERE "timestamp" > arrived + INTERVAL 24 HOUR GROUP BY sensor_id)
+SELECT fut.sensor_id, fut.future_readings, fut.max_event_ts, fut.first_arrival,
+       (SELECT count(*) FROM ok WHERE ok.sensor_id = fut.sensor_id
+          AND ok.arrived > fut.first_arrival AND ok."timestamp" <= fut.max_event_ts)
+         AS later_readings
+FROM fut
+"""
+
+WRITE_TOPIC_SQL = """
+SELECT decode(key) AS key, decode(value) AS value FROM sensor_messages
+"""
+
 _SENSOR_JSON = {
     "sensor_id": "sensor_id",
     "temperature": "temperature",

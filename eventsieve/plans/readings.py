@@ -127,7 +127,7 @@ FROM x WHERE seq NOT IN (SELECT seq FROM k)
 ENCODE_MESSAGES_SQL = """
 SELECT seq, CAST(sensor_id AS VARCHAR) AS key,
        '{"sensor_id":' || sensor_id
-       || ',"temperature":' || CASE WHEN isnan(temperature) THEN '"NaN"'
+       || ',"temperature":' || CASE WHEN CAST(temperature AS VARCHAR) ILIKE '%nan' THEN '"NaN"'
                                     ELSE CAST(temperature AS VARCHAR) END
        || ',"humidity":' || CAST(CAST(CAST(humidity AS FLOAT) AS DOUBLE) AS VARCHAR)
        || ',"timestamp":"' || strftime(event_ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z"}'
@@ -138,6 +138,22 @@ WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL AND humidity IS NOT NULL
 """
 
 
+def publish_readings(spark: SparkSession, data_dir: str, topic: str = "sensor-readings") -> DataFrame:
+    """Every reading published as a keyed JSON message on a 10-partition topic
+    folder; the messages are read back with their partition and offset."""
+    from eventsieve.sources.publish import to_messages, write_log
+
+    path = work_dir(spark, "publish") + "/topic"
+    write_log(to_messages(_readings(spark, data_dir), partitions=10), path, topic)
+    log = spark.read.parquet(path)
+    return log.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        "partition",
+        "offset",
+    )
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, READINGS)
 
