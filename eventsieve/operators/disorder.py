@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventsieve.functions.timecols import from_micros, to_micros
 from eventsieve.operators.scan import DEFAULT_ROWS_PER_BLOCK, prefix_max
 from eventsieve.operators.sizing import DEFAULT_BROADCAST_ROWS, join_checked
 
@@ -60,7 +61,11 @@ def inject_disorder(
         d = join_checked(d, first, grp, "left", max_broadcast_rows)
         start = F.col("_first_ts")
     else:
-        start = F.lit(df.agg(F.min(ts)).first()[0]).cast(df.schema[ts].dataType)
+        # One scalar for the whole table, kept in microseconds so that no
+        # session time zone touches it on the way through the driver.
+        dtype = df.schema[ts].dataType
+        first_us = df.agg(to_micros(F.min(ts), dtype)).first()[0]
+        start = from_micros(F.lit(first_us).cast("long"), dtype)
     clock = F.coalesce(F.col("_clock"), start)
     late = (F.col("_draw") % 4) < 2
     event_ts = F.when(late, F.timestamp_add("SECOND", -F.col("_lag"), clock)).otherwise(clock)
