@@ -32,8 +32,13 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.timecols import floor_value
 from eventsieve.operators.scan import DEFAULT_ROWS_PER_BLOCK, prefix_max
-from eventsieve.operators.sizing import DEFAULT_BROADCAST_ROWS, fits, join_checked
-from eventsieve.session import materialize
+from eventsieve.operators.sizing import (
+    DEFAULT_BROADCAST_BYTES,
+    DEFAULT_BROADCAST_ROWS,
+    fits,
+    join_checked,
+)
+from eventsieve.session import stage
 
 
 def _names(cols: Sequence[str] | str | None) -> list[str]:
@@ -136,9 +141,10 @@ def dedup_monotonic(
         batch = "_one_batch"
         df = df.withColumn(batch, F.lit(0))
     valid = _valid(df, keys, ts, floor)
-    marks = materialize(batch_marks(df, keys, ts, batch, floor_us, initial_marks, initial_mark_col))
+    marks, size = stage(batch_marks(df, keys, ts, batch, floor_us, initial_marks, initial_mark_col),
+                        "marks")
     passes = F.col(ts) > F.coalesce(F.col("_mark"), floor)
-    if fits(marks, max_broadcast_rows):
+    if size <= DEFAULT_BROADCAST_BYTES and fits(marks, max_broadcast_rows):
         # Marks are small: filter rows map-side, then shuffle only survivors.
         cand = valid.join(F.broadcast(marks), [*keys, batch]).where(passes).drop("_mark")
         kept = first_per_group(cand, [*keys, batch, ts], orders)
@@ -192,8 +198,9 @@ def classify_monotonic(
     orders = _names(order)
     rows = df.distinct()
     floor = floor_value(df.schema[ts].dataType, floor_us)
-    marks = materialize(batch_marks(rows, keys, ts, batch, floor_us))
-    with_marks = join_checked(rows, marks, [*keys, batch], "left", max_broadcast_rows)
+    marks, size = stage(batch_marks(rows, keys, ts, batch, floor_us), "marks")
+    small = size <= DEFAULT_BROADCAST_BYTES and fits(marks, max_broadcast_rows)
+    with_marks = join_checked(rows, marks, [*keys, batch], "left", small_fits=small)
     stale = F.col(ts) <= F.coalesce(F.col("_mark"), floor)
     invalid = ~_all_not_null([*keys, ts])
     fresh = with_marks.where(~invalid & ~stale).drop("_mark")

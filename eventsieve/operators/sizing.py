@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Rows of a narrow side (a few keys and a timestamp) that are safe to
 # broadcast: well under a hundred megabytes once hashed.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Bytes of a written (parquet) side that are safe to broadcast.
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

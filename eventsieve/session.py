@@ -37,7 +37,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/eventsieve/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Cut the lineage of ``df`` by writing it to the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage(df, name: str = "stage"):
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    Cuts the lineage, so later jobs read the written files instead of
+    recomputing ``df``, and gives the planner the table's real size.
+    Returns ``(table, bytes_on_disk)``.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    size = int(fs.getContentSummary(jpath).getLength())
+    return spark.read.parquet(path), size
