@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventsieve.functions.timecols import from_micros, to_micros
@@ -31,12 +32,30 @@ def _names(cols: Sequence[str] | str) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def _prepared(df: DataFrame, keys: list[str], ts: str, floor_us: int) -> DataFrame:
+# Payload types that do not survive pandas unchanged: NaN turns into null on
+# the way back to Arrow, and longs above 2**53 lose digits once a null makes
+# the column float.  They travel as text, which Spark casts back exactly.
+_AS_TEXT = (T.FloatType, T.DoubleType, T.LongType, T.DecimalType)
+
+
+def _prepared(df: DataFrame, keys: list[str], ts: str, order: list[str], floor_us: int):
     cond = F.col(ts).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     micros = to_micros(F.col(ts), df.schema[ts].dataType)
-    return df.where(cond).withColumn(ts, micros).where(F.col(ts) > F.lit(floor_us))
+    d = df.where(cond).withColumn(ts, micros).where(F.col(ts) > F.lit(floor_us))
+    texts = {f.name: f.dataType for f in df.schema.fields
+             if f.name not in (*keys, ts, *order) and isinstance(f.dataType, _AS_TEXT)}
+    for name in texts:
+        d = d.withColumn(name, F.col(name).cast("string"))
+    return d, texts
+
+
+def _restored(out: DataFrame, df: DataFrame, ts: str, texts: dict) -> DataFrame:
+    out = out.withColumn(ts, from_micros(F.col(ts), df.schema[ts].dataType))
+    for name, dtype in texts.items():
+        out = out.withColumn(name, F.col(name).cast(dtype))
+    return out.select(*df.columns)
 
 
 def stream_dedup_monotonic(
@@ -48,13 +67,12 @@ def stream_dedup_monotonic(
 ) -> DataFrame:
     """The micro-batch rule on a stream; see :func:`eventsieve.operators.dedup_monotonic`."""
     keys = _names(key)
-    ts_type = df.schema[ts].dataType
-    d = _prepared(df, keys, ts, floor_us)
+    d, texts = _prepared(df, keys, ts, _names(order), floor_us)
     out = d.groupBy(*keys).applyInPandasWithState(
         st.monotonic(ts, _names(order)), d.schema, _STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
-    return out.withColumn(ts, from_micros(F.col(ts), ts_type)).select(*df.columns)
+    return _restored(out, df, ts, texts)
 
 
 def stream_dedup_strict(
@@ -67,13 +85,12 @@ def stream_dedup_strict(
     """The per-record rule on a stream.  Equal to the table form as long as
     each key's rows arrive in ``order`` across micro-batches."""
     keys = _names(key)
-    ts_type = df.schema[ts].dataType
-    d = _prepared(df, keys, ts, floor_us)
+    d, texts = _prepared(df, keys, ts, [order], floor_us)
     out = d.groupBy(*keys).applyInPandasWithState(
         st.strict(ts, order, floor_us), d.schema, _STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
-    return out.withColumn(ts, from_micros(F.col(ts), ts_type)).select(*df.columns)
+    return _restored(out, df, ts, texts)
 
 
 def stream_dedup_exact(

@@ -72,6 +72,16 @@ def test_stream_drop_stale_with_static_marks(spark, scratch):
     assert seqs(out) == seqs(ops.drop_stale(df, stored))
 
 
+def test_nan_and_large_longs_survive_the_state_function(spark, scratch):
+    big = 2**62 + 1
+    rows = [(big, 0, 1, float("nan"), 1.0, BASE), (big + 2, 1, 1, 2.5, None, BASE + dt.timedelta(seconds=1))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = run(spark, df, sx.stream_dedup_monotonic, scratch).orderBy("seq").collect()
+    assert [r.seq for r in out] == [big, big + 2]
+    assert out[0].temperature != out[0].temperature
+    assert out[1].humidity is None
+
+
 def test_stream_monotonic_on_stored_slice(spark, sf001, scratch):
     readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet").where(F.col("batch_id") < 8)
     out = run(spark, readings, sx.stream_dedup_monotonic, scratch)
