@@ -47,9 +47,11 @@ def decode(
     field of that name too.
     """
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, schema, _JSON_READ_OPTIONS).alias("_reading")
-    fields = [F.col("_reading").getField(f.name).alias(f.name) for f in schema.fields]
-    return df.select(*[F.col(c) for c in keep], parsed).select(*keep, *fields)
+    parsed = F.from_json(text, schema, _JSON_READ_OPTIONS)
+    # The reading is unpacked through a generator: filters on its fields then
+    # stay above the parse instead of being pushed below it with a copy of
+    # from_json per field, so every message is parsed exactly once.
+    return df.select(*[F.col(c) for c in keep], F.inline(F.array(parsed)))
 
 
 def missing_fields(fields: Iterable[str] = SENSOR_FIELDS) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventsieve import operators as ops
 from eventsieve.functions.messages import conform, decode, encode
 from eventsieve.session import work_dir
-from eventsieve.sources.log import read_log
+from eventsieve.sources.log import read_log, spread
 from eventsieve.sources.tables import table_path
 
 MESSAGES = "sensor_messages"
@@ -188,7 +188,7 @@ def _decoded(spark: SparkSession, data_dir: str, extra: dict | None = None) -> D
     log = messages(spark, data_dir).select(
         *POSITION, "value", *[c.alias(n) for n, c in extra.items()]
     )
-    return decode(log, keep=[*POSITION, *extra])
+    return decode(spread(log), keep=[*POSITION, *extra])
 
 
 def _complete(spark: SparkSession, data_dir: str, extra: dict | None = None) -> DataFrame:

@@ -69,6 +69,20 @@ def read_log(
     return df.where(starting_filter(starting_offsets))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy work such as JSON parsing.
+
+    A log stored in a few large row groups scans as a few splits, which would
+    leave most cores idle while messages are parsed.  Only then are rows
+    redistributed round-robin (no key, so no skew); a scan with at least as
+    many splits as the session has cores is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stream_log(
     spark: SparkSession,
     path: str,
