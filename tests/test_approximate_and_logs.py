@@ -81,7 +81,8 @@ def test_partition_order_follows_arrival(spark):
     out = to_messages(df, partitions=10, rows_per_block=37).collect()
     per_key = defaultdict(list)
     for r in sorted(out, key=lambda r: (r.partition, r.offset)):
-        per_key[r.key].append(json.loads(r.value)["temperature"])
+        if r.key is not None:  # keyless messages are spread over partitions
+            per_key[r.key].append(json.loads(r.value)["temperature"])
     assert all(v == sorted(v) for v in per_key.values())
     assert len(out) == 500
 
