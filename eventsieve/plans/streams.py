@@ -21,7 +21,12 @@ from eventsieve.session import work_dir
 from eventsieve.sources.landing import land_batches, stream_landed
 from eventsieve.sources.log import read_log, stream_log
 from eventsieve.sources.tables import read_table, table_path
-from eventsieve.streaming.job import quarantine_stream, run_bounded
+from eventsieve.streaming.job import (
+    BOUNDED_TRIGGER,
+    quarantine_stream,
+    run_bounded,
+    start_to_folder,
+)
 
 WINDOW = "_window"
 
@@ -114,8 +119,15 @@ def sensor_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.  Returns the forwarded messages."""
     run = _Run(spark, "sensor-dedup")
     forwarded, quarantine = sx.sensor_dedup_streams(_messages_landed(spark, data_dir, run))
-    run_bounded(forwarded, run.sink, run.checkpoint)
-    run_bounded(quarantine, f"{run.root}/quarantine", f"{run.root}/quarantine-checkpoint")
+    # Both outputs run side by side, as in a deployment.
+    side = start_to_folder(quarantine, f"{run.root}/quarantine",
+                           f"{run.root}/quarantine-checkpoint", BOUNDED_TRIGGER)
+    try:
+        run_bounded(forwarded, run.sink, run.checkpoint)
+    finally:
+        side.awaitTermination()
+    if side.exception() is not None:
+        raise side.exception()
     return spark.read.parquet(run.sink)
 
 
