@@ -137,8 +137,13 @@ class Replay:
         return done[-1] if done else None
 
     def start(self, readings: DataFrame) -> "Replay":
-        """Stage the readings with one folder per batch."""
-        readings.repartition("batch_id").write.partitionBy("batch_id").parquet(self.input)
+        """Stage the readings with one folder per batch.
+
+        Range partitioning on ``(batch_id, seq)`` keeps the number of files
+        small without making one task write all of a large batch.
+        """
+        readings.repartitionByRange("batch_id", "seq").write.partitionBy("batch_id").parquet(
+            self.input)
         return self
 
     def batches(self) -> list[int]:

@@ -50,7 +50,12 @@ def to_messages(
 
 
 def write_log(messages: DataFrame, path: str, topic: str) -> None:
-    """Write messages to a Kafka-shaped folder (Kafka's consumer columns)."""
+    """Write messages to a Kafka-shaped folder (Kafka's consumer columns).
+
+    Rows are range-partitioned on ``(partition, offset)``: each file holds a
+    run of consecutive offsets, and a partition holding a hot sensor is
+    written by as many tasks as its size needs.
+    """
     messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -59,11 +64,16 @@ def write_log(messages: DataFrame, path: str, topic: str) -> None:
         "offset",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
-    ).repartition("partition").sortWithinPartitions("partition", "offset").write.parquet(path)
+    ).repartitionByRange("partition", "offset").sortWithinPartitions(
+        "partition", "offset").write.parquet(path)
 
 
 def publish_kafka(messages: DataFrame, connection: Mapping[str, str], topic: str) -> None:
-    """Write messages to a Kafka topic, each partition by one task in offset order."""
+    """Write messages to a Kafka topic, each partition by one task in offset order.
+
+    A Kafka partition is a serial log, so its order can only be kept by a
+    single producer: the topic's partition count bounds the parallelism.
+    """
     (
         messages.repartition("partition")
         .sortWithinPartitions("partition", "offset")
