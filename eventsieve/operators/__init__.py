@@ -9,6 +9,7 @@ from eventsieve.operators.dedup import (
     first_per_group,
 )
 from eventsieve.operators.disorder import feed_from_events, generate_readings, inject_disorder
+from eventsieve.operators.job import dedup_messages
 from eventsieve.operators.marks import MarksTable, drop_stale, high_water_marks, merge_marks
 from eventsieve.operators.order import emit_order
 from eventsieve.operators.scan import block_of, position, prefix_max
@@ -20,6 +21,7 @@ __all__ = [
     "block_of",
     "classify_monotonic",
     "dedup_exact",
+    "dedup_messages",
     "dedup_monotonic",
     "dedup_strict",
     "drop_stale",

@@ -77,8 +77,13 @@ def dedup_exact(
 ) -> DataFrame:
     """One row per distinct ``(key, ts)``, nulls equal, smallest ``order`` winning.
 
-    No floor, mark or batch plays a part.
+    No floor, mark or batch plays a part.  On a stream, each pair is emitted
+    once, in the first micro-batch that carries it.
     """
+    if df.isStreaming:
+        from eventsieve.streaming.dedup import stream_dedup_exact
+
+        return stream_dedup_exact(df, key, ts)
     return first_per_group(df, [*_names(key), ts], _names(order))
 
 
@@ -131,8 +136,13 @@ def dedup_monotonic(
 
     ``batch=None`` treats the whole table as one batch.  ``initial_marks``
     (columns ``key`` and ``initial_mark_col``) continues from marks left by an
-    earlier run.  Rows with a null key or time never pass.
+    earlier run.  Rows with a null key or time never pass.  On a stream the
+    micro-batches are the batches and one mark per key is kept as state.
     """
+    if df.isStreaming:
+        from eventsieve.streaming.dedup import stream_dedup_monotonic
+
+        return stream_dedup_monotonic(df, key, ts, order, floor_us)
     keys = _names(key)
     orders = _names(order)
     cols = df.columns
@@ -168,8 +178,13 @@ def dedup_strict(
     earlier arrival (smaller ``order``) of its key.
 
     Null keys or times never pass and do not hold others back.  Batches play
-    no part.  ``order`` is an integer arrival column.
+    no part.  ``order`` is an integer arrival column.  On a stream, one mark
+    per key is kept as state.
     """
+    if df.isStreaming:
+        from eventsieve.streaming.dedup import stream_dedup_strict
+
+        return stream_dedup_strict(df, key, ts, order, floor_us)
     keys = _names(key)
     floor = floor_value(df.schema[ts].dataType, floor_us)
     valid = df.where(_all_not_null([*keys, ts]))

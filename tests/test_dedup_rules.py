@@ -131,3 +131,27 @@ def test_large_marks_take_the_shuffle_path(edge):
     small = seqs(ops.dedup_monotonic(edge))
     large = seqs(ops.dedup_monotonic(edge, max_broadcast_rows=0))
     assert small == large
+
+
+def test_whole_job_on_a_table_equals_its_parts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from eventsieve.plans import messages
+
+    log = spark.read.parquet(f"{sf001}/sensor_messages.parquet").withColumn(
+        "batch", messages.arrival_batch())
+    got = ops.dedup_messages(log, batch="batch").select("partition", "offset", "key", "value")
+    want = messages.dedup_messages(spark, sf001).select("partition", "offset", "key", "value")
+    assert sorted(got.collect()) == sorted(want.collect())
+    strict = ops.dedup_messages(log, strict=True, arrival="offset")
+    assert strict.count() <= got.count()
+    assert strict.where(F.col("key").isNull()).count() == 0
+
+
+def test_marks_merge_with_previous(spark, edge):
+    previous = spark.createDataFrame([(1, at(100)), (7, at(1))], "sensor_id long, mark timestamp")
+    merged = ops.high_water_marks(edge, previous=previous).select(
+        "sensor_id", F.unix_micros("mark").alias("us"))
+    got = {r.sensor_id: r.us for r in merged.collect()}
+    assert got == {1: int(at(100).timestamp()) * 10**6, 7: int(at(1).timestamp()) * 10**6,
+                   2: int(at(10).timestamp()) * 10**6 + 1}
