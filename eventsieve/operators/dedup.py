@@ -147,6 +147,9 @@ def dedup_monotonic(
     orders = _names(order)
     cols = df.columns
     floor = floor_value(df.schema[ts].dataType, floor_us)
+    if batch is None and initial_marks is None:
+        # One batch from the floor: the first arrival of each time above it.
+        return first_per_group(_valid(df, keys, ts, floor), [*keys, ts], orders).select(*cols)
     if batch is None:
         batch = "_one_batch"
         df = df.withColumn(batch, F.lit(0))

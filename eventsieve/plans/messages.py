@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventsieve import operators as ops
 from eventsieve.functions.messages import conform, decode, encode
-from eventsieve.session import work_dir
+from eventsieve.session import stage, work_dir
 from eventsieve.sources.log import read_log, spread
 from eventsieve.sources.tables import table_path
 
@@ -225,7 +225,9 @@ def forwarded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Complete readings, per sensor and arrival window, strictly newer than the
     sensor's mark before the window, one per event time (smallest position).
     """
-    valid = _complete(spark, data_dir, {"batch": arrival_batch()})
+    # Messages are parsed once; the marks pass and the main pass both read
+    # the narrow decoded readings written to the checkpoint folder.
+    valid, _ = stage(_complete(spark, data_dir, {"batch": arrival_batch()}), "decoded")
     return ops.dedup_monotonic(
         valid, key="sensor_id", ts="timestamp", order=["partition", "offset"], batch="batch"
     )

@@ -89,12 +89,15 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: readings, and how many the exact, micro-batch and per-record
     rules keep.  ``strict_kept <= monotonic_kept <= exact_kept <= readings``."""
-    rows = _readings(spark, data_dir).distinct()
+    table = _readings(spark, data_dir)
+    rows = table.distinct()
     sensors = rows.where(F.col("sensor_id").isNotNull())
     base = sensors.groupBy("sensor_id").agg(
         F.count("event_ts").alias("readings"),
         F.countDistinct("event_ts").alias("exact_kept"),
     )
+    # The rules count copies once themselves, so they read the table as is.
+    rows = table
     mono = ops.dedup_monotonic(rows).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("monotonic_kept"))
     strict = ops.dedup_strict(rows).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("strict_kept"))
     out = base.join(mono, "sensor_id", "left").join(strict, "sensor_id", "left")
@@ -110,13 +113,14 @@ def dedup_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch: rows in, invalid rows, rows forwarded by the micro-batch
     rule, and sensors whose mark advanced (those with a forwarded row)."""
-    rows = _readings(spark, data_dir).distinct()
+    table = _readings(spark, data_dir)
+    rows = table.distinct()
     invalid = F.col("sensor_id").isNull() | F.col("event_ts").isNull()
     flow = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count(F.when(invalid, F.lit(1))).alias("invalid"),
     )
-    kept = ops.dedup_monotonic(rows).groupBy("batch_id").agg(
+    kept = ops.dedup_monotonic(table).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("forwarded"),
         F.countDistinct("sensor_id").alias("sensors_advanced"),
     )
