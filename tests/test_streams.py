@@ -86,3 +86,13 @@ def test_stream_monotonic_on_stored_slice(spark, sf001, scratch):
     readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet").where(F.col("batch_id") < 8)
     out = run(spark, readings, sx.stream_dedup_monotonic, scratch)
     assert seqs(out) == seqs(ops.dedup_monotonic(readings))
+
+
+def test_stream_exact_treats_nulls_as_equal(spark, scratch):
+    t = BASE + dt.timedelta(seconds=5)
+    rows = [(1, 0, None, 1.0, 1.0, t), (2, 1, None, 2.0, 1.0, t), (3, 0, 4, 3.0, 1.0, None),
+            (4, 2, 4, 4.0, 1.0, None), (5, 1, None, 5.0, 1.0, None), (6, 2, None, 6.0, 1.0, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = run(spark, df, sx.stream_dedup_exact, scratch)
+    got = sorted((r.sensor_id or 0, r.event_ts is None, r.batch_id) for r in out.collect())
+    assert got == [(0, False, 0), (0, True, 1), (4, True, 0)]
