@@ -23,6 +23,7 @@ from eventsieve import operators as ops
 from eventsieve.operators.sizing import DEFAULT_BROADCAST_ROWS
 from eventsieve.plans.readings import COLUMNS, MARKS, READINGS
 from eventsieve.session import work_dir
+from eventsieve.streaming.batches import MarkedRounds
 from eventsieve.sources.tables import read_table
 
 PROCESS_BATCH_WITH_MARKS_SQL = """
@@ -93,47 +94,39 @@ class Replay:
     """A resumable replay of a readings table, one batch per round.
 
     Folders under ``root``: ``input`` (the readings, one folder per batch)
-    and ``rounds/round=<batch>``.  Each round is one job that writes both
-    the round's forwarded rows (``kind=row``) and the marks after the round
-    (``kind=mark``), so the marks are persisted atomically with the batch
-    they belong to; a round is finished when its folder is committed.  The
-    next round reads only the previous round's marks.
+    and ``rounds`` (one :class:`MarkedRounds` round per batch: its forwarded
+    rows and the marks after it, written by one job, so the marks are
+    persisted atomically with the batch they belong to).  A round is
+    finished when its folder is committed; a stopped replay resumes after the
+    last finished round.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, marks_fit: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.input = f"{self.root}/input"
-        self.rounds = f"{self.root}/rounds"
-        self._schema = None
+        self.rounds = MarkedRounds(spark, f"{self.root}/rounds", marks_fit=marks_fit)
 
-    def _fs(self, path: str):
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
-
-    def _listed(self, path: str, prefix: str) -> list[int]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
+    def _staged_batches(self) -> list[int]:
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.input)
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
             return []
         found = []
-        for status in fs.listStatus(p):
+        for status in fs.listStatus(jpath):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
+            if status.isDirectory() and name.startswith("batch_id="):
                 found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
-    def finished(self) -> list[int]:
-        """Batches whose round committed, ascending."""
-        done = []
-        for b in self._listed(self.rounds, "round="):
-            fs, p = self._fs(f"{self.rounds}/round={b}/_SUCCESS")
-            if fs.exists(p):
-                done.append(b)
-        return done
+    def _schema(self):
+        if self.rounds._schema is None:
+            self.rounds._schema = self.spark.read.parquet(self.input).select(*COLUMNS).schema
+        return self.rounds._schema
 
     def last_finished(self) -> int | None:
         """The last batch whose round finished, or None before the first."""
-        done = self.finished()
+        done = self.rounds.finished()
         return done[-1] if done else None
 
     def start(self, readings: DataFrame) -> "Replay":
@@ -149,24 +142,11 @@ class Replay:
     def batches(self) -> list[int]:
         """Batch ids still to process, ascending."""
         done = self.last_finished()
-        return [b for b in self._listed(self.input, "batch_id=") if done is None or b > done]
-
-    def marks(self, batch: int | None) -> DataFrame:
-        """The marks after the round of ``batch`` (empty before any round)."""
-        schema = "sensor_id int, mark timestamp"
-        if batch is None:
-            return self.spark.createDataFrame([], schema)
-        path = f"{self.rounds}/round={batch}/kind=mark"
-        return self.spark.read.schema(self._out_schema()).parquet(path).select(
-            "sensor_id", F.col("event_ts").alias("mark"))
-
-    def _out_schema(self):
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self.input).select(*COLUMNS).schema
-        return self._schema
-
-    def run(self, max_rounds: int | None = None, stored_fits: bool = True) -> int:
+        return [b for b in self._staged_batches() if done is None or b > done]
+
+    def run(self, max_rounds: int | None = None) -> int:
         """Process up to ``max_rounds`` rounds (all when None); returns rounds run."""
+        self._schema()
         rounds = 0
         previous = self.last_finished()
         for b in self.batches():
@@ -174,33 +154,15 @@ class Replay:
                 break
             rows = self.spark.read.option("basePath", self.input).parquet(
                 f"{self.input}/batch_id={b}").select(*COLUMNS)
-            stored = self.marks(previous)
-            forwarded = ops.first_per_group(
-                _drop_stale_known(rows, stored, stored_fits), ["sensor_id", "event_ts"], ["seq"])
-            # Marks after the round: per sensor, the larger of the stored mark
-            # and the latest forwarded time (one aggregation, no join).
-            after = stored.unionByName(
-                forwarded.select("sensor_id", F.col("event_ts").alias("mark"))
-            ).groupBy("sensor_id").agg(F.max("mark").alias("mark"))
-            out = forwarded.withColumn("kind", F.lit("row")).unionByName(
-                after.select("sensor_id", F.col("mark").alias("event_ts"),
-                             F.lit("mark").alias("kind")),
-                allowMissingColumns=True,
-            )
-            out.write.mode("overwrite").partitionBy("kind").parquet(f"{self.rounds}/round={b}")
+            self.rounds.run_round(rows, b, previous)
             previous = b
             rounds += 1
         return rounds
 
     def result(self) -> DataFrame:
         """All finished rounds' forwarded rows."""
-        done = self.finished()
-        schema = self._out_schema()
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        out = self.spark.read.parquet(self.rounds)
-        return out.where((F.col("kind") == "row") & F.col("round").isin(done)).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        self._schema()
+        return self.rounds.forwarded()
 
 
 def replay_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +171,6 @@ def replay_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, READINGS)
     # Marks never outnumber the sensors, so one count bounds their size.
     small = ops.fits(readings.select("sensor_id").distinct())
-    replay = Replay(spark, work_dir(spark, "replay-batches")).start(readings)
-    replay.run(stored_fits=small)
+    replay = Replay(spark, work_dir(spark, "replay-batches"), marks_fit=small).start(readings)
+    replay.run()
     return replay.result()

@@ -1,5 +1,6 @@
 """Stream forms of the dedup rules and of the whole message job."""
 
+from eventsieve.streaming.batches import MarkedRounds
 from eventsieve.streaming.dedup import (
     stream_dedup_exact,
     stream_dedup_monotonic,
@@ -9,6 +10,7 @@ from eventsieve.streaming.job import run_bounded, sensor_dedup_streams
 from eventsieve.streaming.marks import state_marks
 
 __all__ = [
+    "MarkedRounds",
     "run_bounded",
     "sensor_dedup_streams",
     "state_marks",

@@ -96,3 +96,22 @@ def test_stream_exact_treats_nulls_as_equal(spark, scratch):
     out = run(spark, df, sx.stream_dedup_exact, scratch)
     got = sorted((r.sensor_id or 0, r.event_ts is None, r.batch_id) for r in out.collect())
     assert got == [(0, False, 0), (0, True, 1), (4, True, 0)]
+
+
+def test_stream_rounds_equal_table_and_survive_a_restart(spark, sf001, scratch):
+    from eventsieve.streaming.batches import MarkedRounds
+
+    readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet").where(F.col("batch_id") < 10)
+    land_batches(readings.where(F.col("batch_id") < 5), f"{scratch}/landing", "batch_id")
+    rounds = MarkedRounds(spark, f"{scratch}/rounds")
+    stream = stream_landed(spark, f"{scratch}/landing", readings.schema, "batch_id")
+    q = rounds.start(stream, f"{scratch}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    land_batches(readings.where(F.col("batch_id") >= 5), f"{scratch}/landing", "batch_id")
+    again = MarkedRounds(spark, f"{scratch}/rounds")
+    stream = stream_landed(spark, f"{scratch}/landing", readings.schema, "batch_id")
+    again.start(stream, f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert seqs(again.forwarded()) == seqs(ops.dedup_monotonic(readings))
+    want = ops.high_water_marks(readings).select("sensor_id", F.unix_micros("mark").alias("us"))
+    got = again.marks().select("sensor_id", F.unix_micros("mark").alias("us"))
+    assert sorted(got.collect()) == sorted(want.collect())
