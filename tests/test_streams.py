@@ -115,3 +115,22 @@ def test_stream_rounds_equal_table_and_survive_a_restart(spark, sf001, scratch):
     want = ops.high_water_marks(readings).select("sensor_id", F.unix_micros("mark").alias("us"))
     got = again.marks().select("sensor_id", F.unix_micros("mark").alias("us"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_whole_job_in_rounds_equals_the_table_job(spark, sf001, scratch):
+    from eventsieve.plans import messages as M
+    from eventsieve.streaming.job import rounds_messages, sensor_dedup_rounds
+
+    log = spark.read.parquet(f"{sf001}/sensor_messages.parquet").withColumn("_w", M.arrival_batch())
+    first = log.agg(F.min("_w")).first()[0]
+    part = log.where(F.col("_w") < first + 12)
+    land_batches(part, f"{scratch}/landing", "_w")
+    stream = stream_landed(spark, f"{scratch}/landing", part.schema, "_w").drop("_w")
+    query, rounds = sensor_dedup_rounds(stream, f"{scratch}/rounds", f"{scratch}/checkpoint",
+                                        {"availableNow": True})
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in rounds_messages(rounds).collect())
+    from eventsieve import operators
+
+    want = operators.dedup_messages(part.withColumn("batch", F.col("_w")), batch="batch")
+    assert got == sorted(tuple(r) for r in want.select("key", "value").collect())
