@@ -86,7 +86,9 @@ def test_rules_match_their_definitions(spark, raw, copies, per_block):
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows_strategy)
 def test_laws(spark, raw):
-    rows, df = table(spark, raw, 2)
+    # Batches rise with arrival, as in a landed feed; the nesting of the rules
+    # needs each sensor's arrival order to agree with its batch order.
+    rows, df = table(spark, sorted(raw, key=lambda r: r[0]), 2)
     exact_pairs = {(r.sensor_id, r.event_ts) for r in ops.dedup_exact(df).collect()}
     mono = ops.dedup_monotonic(df)
     strict = ops.dedup_strict(df)
