@@ -6,12 +6,11 @@ the batch's readings strictly newer than their sensor's stored mark, one per
 ``(sensor, event time)`` (smallest ``seq``), then raise the stored marks of
 the sensors it forwarded.
 
-:func:`replay` runs a stored readings table through that, one batch per
-round in ascending ``batch_id``.  Each round writes its forwarded rows to a
-folder of its own, upserts the marks, then records the round as finished.
-A stopped replay resumes after the last finished round; a round that wrote
-its rows but did not finish is completed from those rows, so no row is
-forwarded twice or lost.
+:class:`Replay` runs a stored readings table through the same rule, one
+batch per round in ascending ``batch_id``.  Each round is one job that
+writes the round's forwarded rows together with the marks after it, so the
+marks are persisted atomically with their batch.  A stopped replay resumes
+after the last committed round; an uncommitted round is simply run again.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve import operators as ops
-from eventsieve.operators.sizing import DEFAULT_BROADCAST_ROWS
 from eventsieve.plans.readings import COLUMNS, MARKS, READINGS
 from eventsieve.session import work_dir
 from eventsieve.streaming.batches import MarkedRounds
@@ -37,45 +35,24 @@ WHERE rn = 1
 """
 
 
-def process_batch(
-    batch_rows: DataFrame,
-    marks: ops.MarksTable,
-    out_path: str,
-    stored_fits: bool | None = None,
-) -> DataFrame:
+def process_batch(batch_rows: DataFrame, marks: ops.MarksTable, out_path: str) -> DataFrame:
     """Forward one batch against the stored marks, write it, then raise the marks.
 
-    Returns the forwarded rows, read back from ``out_path``.
-    ``stored_fits`` says whether the marks table is within the broadcast
-    bound; ``None`` counts it.
+    Rows pass when strictly newer than their sensor's stored mark (the epoch
+    without one); one per ``(sensor, event time)`` stays, the smallest
+    ``seq``.  The forwarded rows are written to ``out_path`` first and the
+    marks are raised from what was written.  A retry finds the committed
+    rows and only raises the marks again (which changes nothing the second
+    time), so no row is forwarded twice or lost.  Returns the forwarded rows
+    as written.
     """
     spark = batch_rows.sparkSession
-    rows = _forward(batch_rows, marks, stored_fits)
-    rows.write.mode("overwrite").parquet(out_path)
-    return _advance(spark, marks, out_path)
-
-
-def _forward(batch_rows: DataFrame, marks: ops.MarksTable, stored_fits: bool | None) -> DataFrame:
-    stored = marks.read()
-    max_rows = DEFAULT_BROADCAST_ROWS if stored_fits is None else (
-        DEFAULT_BROADCAST_ROWS if stored_fits else -1)
-    fresh = ops.drop_stale(batch_rows, stored, max_broadcast_rows=max_rows) if stored_fits is None \
-        else _drop_stale_known(batch_rows, stored, stored_fits)
-    return ops.first_per_group(fresh, ["sensor_id", "event_ts"], ["seq"])
-
-
-def _drop_stale_known(rows: DataFrame, stored: DataFrame, small: bool) -> DataFrame:
-    m = stored.select(F.col("sensor_id").alias("_mk"), F.col("mark").alias("_stored"))
-    side = F.broadcast(m) if small else m
-    keep = (
-        F.col("sensor_id").isNotNull()
-        & F.col("event_ts").isNotNull()
-        & (F.col("event_ts") > F.greatest(F.col("_stored"), F.timestamp_micros(F.lit(0))))
-    )
-    return rows.join(side, F.col("sensor_id") == F.col("_mk"), "left").where(keep).select(*rows.columns)
-
-
-def _advance(spark: SparkSession, marks: ops.MarksTable, out_path: str) -> DataFrame:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{out_path}/_SUCCESS")
+    written = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+    if not written:
+        fresh = ops.drop_stale(batch_rows, marks.read())
+        ops.first_per_group(fresh, ["sensor_id", "event_ts"], ["seq"]).write.mode(
+            "overwrite").parquet(out_path)
     forwarded = spark.read.parquet(out_path)
     marks.upsert(ops.high_water_marks(forwarded))
     return forwarded

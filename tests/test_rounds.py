@@ -55,3 +55,12 @@ def test_replay_stops_and_resumes(spark, sf001, scratch):
     got = sorted(tuple(r) for r in resumed.result().collect())
     want = sorted(tuple(r) for r in ops.dedup_monotonic(readings).collect())
     assert got == want
+
+
+def test_process_batch_retry_after_marks_raised_keeps_rows(spark, scratch):
+    schema = "seq long, batch_id int, sensor_id int, temperature double, humidity double, event_ts timestamp"
+    batch = spark.createDataFrame([(1, 5, 1, 1.0, 1.0, T), (2, 5, 2, 2.0, 1.0, T)], schema)
+    table = ops.MarksTable(spark, f"{scratch}/marks").create()
+    first = sorted(r.seq for r in process_batch(batch, table, f"{scratch}/out").collect())
+    again = sorted(r.seq for r in process_batch(batch, table, f"{scratch}/out").collect())
+    assert first == again == [1, 2]
