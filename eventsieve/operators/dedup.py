@@ -190,11 +190,13 @@ def dedup_strict(
         return stream_dedup_strict(df, key, ts, order, floor_us)
     keys = _names(key)
     floor = floor_value(df.schema[ts].dataType, floor_us)
-    valid = df.where(_all_not_null([*keys, ts]))
+    # Copies count once; collapsing them first (map-side) also keeps a large
+    # group of copies out of any single window partition.
+    valid = df.where(_all_not_null([*keys, ts])).distinct()
     scanned = prefix_max(valid, keys, order, ts, "_prev", inclusive=False,
                          rows_per_block=rows_per_block)
     kept = scanned.where(F.col(ts) > F.greatest(F.col("_prev"), floor)).drop("_prev")
-    return kept.distinct().select(*df.columns)
+    return kept.select(*df.columns)
 
 
 def classify_monotonic(

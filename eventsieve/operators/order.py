@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.functions.timecols import to_micros
-from eventsieve.operators.scan import DEFAULT_ROWS_PER_BLOCK, block_of, position
+from eventsieve.operators.scan import position
 
 
 def emit_order(
@@ -24,11 +24,15 @@ def emit_order(
     ts: str = "event_ts",
     batch: str = "batch_id",
     out: str = "emit_rank",
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    block_micros: int = 1_000_000,
 ) -> DataFrame:
-    """Add ``out``: 1-based position among the key's rows by ``(batch, ts)``."""
+    """Add ``out``: 1-based position among the key's rows by ``(batch, ts)``.
+
+    ``df`` holds forwarded rows, whose times are distinct per key and batch,
+    so a block of ``block_micros`` microseconds of event time holds at most
+    that many rows of one key: a bound that needs no pass over the data.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    d = df.withColumn("_emit_us", to_micros(F.col(ts), df.schema[ts].dataType))
-    ts_block = block_of(d, "_emit_us", rows_per_block)
-    ranked = position(d, keys, [F.col(batch), F.col(ts)], [F.col(batch), ts_block], out)
-    return ranked.drop("_emit_us")
+    micros = to_micros(F.col(ts), df.schema[ts].dataType)
+    ts_block = F.floor(micros / F.lit(block_micros)).cast("long")
+    return position(df, keys, [F.col(batch), F.col(ts)], [F.col(batch), ts_block], out)
