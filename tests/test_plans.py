@@ -33,12 +33,9 @@ def test_monotonic_broadcasts_counted_marks(spark, sf001):
 
 def test_strict_has_no_whole_key_window(spark, sf001):
     df = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
-    text = spark.createDataFrame([], "x int")  # keep a session reference
-    out = ops.dedup_strict(df)
-    explained = out._jdf.queryExecution().simpleString()
+    explained = ops.dedup_strict(df)._jdf.queryExecution().simpleString()
     # The data-sized window is partitioned by (sensor, block), never by the sensor alone.
     assert "_scan_block" in explained
-    assert text is not None
 
 
 def test_start_positions_push_down(spark, sf001):
