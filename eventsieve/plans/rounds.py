@@ -51,8 +51,9 @@ def process_batch(batch_rows: DataFrame, marks: ops.MarksTable, out_path: str) -
     written = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
     if not written:
         fresh = ops.drop_stale(batch_rows, marks.read())
+        # An existing, uncommitted folder is refused rather than replaced.
         ops.first_per_group(fresh, ["sensor_id", "event_ts"], ["seq"]).write.mode(
-            "overwrite").parquet(out_path)
+            "errorifexists").parquet(out_path)
     forwarded = spark.read.parquet(out_path)
     marks.upsert(ops.high_water_marks(forwarded))
     return forwarded
