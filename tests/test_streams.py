@@ -134,3 +134,18 @@ def test_whole_job_in_rounds_equals_the_table_job(spark, sf001, scratch):
 
     want = operators.dedup_messages(part.withColumn("batch", F.col("_w")), batch="batch")
     assert got == sorted(tuple(r) for r in want.select("key", "value").collect())
+
+
+def test_whole_stream_job_equals_table_job(spark, sf001, scratch):
+    from eventsieve.plans import messages as M
+    from eventsieve.plans import streams as S
+
+    log = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
+    start = log.agg(F.min("timestamp")).first()[0]
+    log.where(F.col("timestamp") < F.lit(start) + F.expr("INTERVAL 20 MINUTES")).write.parquet(
+        f"{scratch}/sensor_messages.parquet")
+    got = sorted(tuple(r) for r in S.sensor_dedup_stream(spark, scratch).collect())
+    want = sorted(tuple(r) for r in M.dedup_messages(spark, scratch).select("key", "value").collect())
+    assert got == want
+    resumed = sorted(tuple(r) for r in S.sensor_dedup_resume(spark, scratch).collect())
+    assert resumed == want
