@@ -66,12 +66,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a column into runs of rows of about ``limit`` bytes: (first row, bytes, offsets)."""
+def chunks(
+    texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = 10_000
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a column into runs of at most ``rows`` rows and about ``limit`` bytes: (first row, bytes, offsets)."""
     data, at = text_bytes(texts)
     row, n = 0, len(at) - 1
     while row < n:
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, "right")) - 1)
+        end = min(end, row + rows)
         yield row, data[at[row] : at[end]], at[row : end + 1] - at[row]
         row = end
 
