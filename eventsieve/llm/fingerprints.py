@@ -17,14 +17,20 @@ TOKEN_CHARACTERS = 8
 _PLACE_BITS = 24
 
 
-def _shifted(values: Column, by: int) -> Column:
-    return F.slice(values, F.lit(by + 1), F.greatest(F.size(values) - by, F.lit(0)))
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _joined(values: Column, by: int, combine) -> Column:
-    """Combine each value with the one ``by`` places later; fewer than ``by + 1`` values stay."""
-    pairs = F.zip_with(F.slice(values, F.lit(1), F.greatest(F.size(values) - by, F.lit(0))), _shifted(values, by), combine)
-    return F.when(F.size(values) > by, pairs).otherwise(values)
+    """Combine each value with the one ``by`` places later; ``by`` or fewer values stay as they are."""
+
+    def pairs(v: Column) -> Column:
+        left = F.greatest(F.size(v) - by, F.lit(0))
+        both = F.zip_with(F.slice(v, F.lit(1), left), F.slice(v, F.lit(by + 1), left), combine)
+        return F.when(F.size(v) > by, both).otherwise(v)
+
+    return _once(values, pairs)
 
 
 def winnow(text: Column, doublings: int = 1, window_doublings: int = 2) -> Column:
@@ -55,9 +61,14 @@ def likeness(a: Column, b: Column) -> Column:
 
     ``a`` and ``b`` come from :func:`entry_hashes`.  Two empty ones are alike.
     """
-    both = F.size(F.array_intersect(a, b))
-    total = F.size(a) + F.size(b) - both
-    return F.when(total == 0, F.lit(1.0)).otherwise(both / total)
+
+    def share(sides: Column) -> Column:
+        a, b = sides["a"], sides["b"]
+        total = F.size(a) + F.size(b)
+        return _once(F.size(F.array_intersect(a, b)),
+                     lambda both: F.when(total == 0, F.lit(1.0)).otherwise(both / (total - both)))
+
+    return _once(F.struct(a.alias("a"), b.alias("b")), share)
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
