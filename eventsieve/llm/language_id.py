@@ -160,6 +160,26 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, doubt: float = 0.6
         _predict(model, doubt), "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
+def _keep(model: LanguageCodes, least: float):
+    def run(batches):
+        for batch in batches:
+            for predicted in _predict(model, least)([batch]):
+                keep = pa.array([p != UNKNOWN and s >= least for p, s in zip(
+                    predicted.column("lang_pred").to_pylist(), predicted.column("score").to_pylist())])
+                yield batch.slice(0, len(keep)).filter(keep)
+                batch = batch.slice(len(keep))
+
+    return run
+
+
+def keep_identified(docs: DataFrame, model: LanguageCodes, least: float = 0.5) -> DataFrame:
+    """Drop documents without letters and those where no language reaches ``least`` belief.
+
+    All columns stay as they are.
+    """
+    return docs.mapInArrow(_keep(model, least), docs.schema)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Languages of the whole ``documents`` table, learned from three quarters of it.
 
