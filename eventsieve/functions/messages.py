@@ -30,7 +30,23 @@ MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 # Lossless alternative for consumers that compare microseconds.
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
-_JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+_JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# A date and time of day, with an optional fraction and an optional offset or Z.
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+
+
+def _time(text: Column) -> Column:
+    """Date-times (UTC unless they say otherwise) and epoch seconds; other text is null."""
+    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    seconds = F.timestamp_micros(F.floor(text.try_cast("decimal(28,9)") * 1_000_000).cast("long"))
+    return F.when(text.rlike(_DATE_TIME), zoned.try_cast("timestamp")).when(text.rlike(_NUMBER), seconds)
+
+
+def _finite(value: Column) -> Column:
+    """Numbers and NaN; infinities are not readings."""
+    return F.when(F.isnan(value) | (F.abs(value) < float("inf")), value)
 
 
 def decode(
@@ -46,12 +62,26 @@ def decode(
     is not kept unless asked for under another name, since the reading has a
     field of that name too.
     """
-    text = F.col(value).cast("string")
-    parsed = F.from_json(text, schema, _JSON_READ_OPTIONS)
+    text = F.trim(F.col(value).cast("string"))
+    # As the only element of an array, a value with anything after its object is malformed.
+    framed = F.when(text.startswith("{") & text.endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    raw = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType) for f in schema.fields])
+    parsed = F.from_json(framed, T.ArrayType(raw), _JSON_READ_OPTIONS)
+    one = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, p[0]))
     # The reading is unpacked through a generator: filters on its fields then
     # stay above the parse instead of being pushed below it with a copy of
     # from_json per field, so every message is parsed exactly once.
-    return df.select(*[F.col(c) for c in keep], F.inline(F.array(parsed)))
+    out = df.select(*[F.col(c) for c in keep], F.inline(one))
+    fields = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if f.name in times:
+            c = _time(c)
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = _finite(c)
+        fields.append(c.alias(f.name))
+    return out.select(*[F.col(c) for c in keep], *fields)
 
 
 def missing_fields(fields: Iterable[str] = SENSOR_FIELDS) -> Column:
@@ -106,11 +136,13 @@ def conform(
     where = [F.lit(" at")]
     for c in [*keep, *context]:
         where += [F.lit(f" {c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))]
-    checked = []
-    for f, c in zip(required, cols):
-        msg = F.concat(F.lit(f"incomplete reading: required field '{f}' is null"), *where)
-        checked.append(F.when(F.col(f).isNull(), F.raise_error(msg)).otherwise(c).alias(f))
-    return df.select(*lead, *checked)
+    message = F.concat(F.lit("incomplete reading: required field '"), F.element_at(missing_fields(required), 1),
+                       F.lit("' is null"), *where)
+    complete = F.lit(True)
+    for f in required:
+        complete = complete & F.col(f).isNotNull()
+    # As a filter, the check runs whatever columns the query goes on to use.
+    return df.where(F.when(complete, True).otherwise(F.raise_error(message).cast("boolean"))).select(*lead, *cols)
 
 
 def encode(

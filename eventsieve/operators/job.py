@@ -34,15 +34,17 @@ def dedup_messages(
 
     ``log`` has a binary or text ``value`` plus the ``order`` columns (and
     ``batch`` on tables).  With ``strict=True`` the per-record rule is used;
-    it needs a single integer ``order`` column, so ``arrival`` names it (for
-    example an offset within a single partition).
+    it needs ``arrival``, an integer column that rises with arrival over all
+    partitions (offsets of several partitions do not).
     """
-    keep = [*order, *([batch] if batch else [])]
+    if strict and not arrival:
+        raise ValueError("strict=True needs arrival, an integer column in arrival order over all partitions")
+    keep = list(dict.fromkeys([*order, *([batch] if batch else []), *([arrival] if arrival else [])]))
     decoded = decode(log.select(*keep, "value"), schema, keep=keep)
     fields = [f.name for f in schema.fields]
     valid = conform(decoded, required=fields, on_invalid="drop", keep=keep)
     if strict:
-        kept = dedup_strict(valid, key=key, ts=ts, order=arrival or order[-1])
+        kept = dedup_strict(valid, key=key, ts=ts, order=arrival)
     else:
         kept = dedup_monotonic(valid, key=key, ts=ts, order=list(order), batch=batch)
     return encode(kept, key=key, fields=fields, keep=list(order))

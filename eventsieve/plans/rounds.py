@@ -69,21 +69,22 @@ def process_batch_with_marks(spark: SparkSession, data_dir: str, batch_id: int =
 
 
 class Replay:
-    """A resumable replay of a readings table, one batch per round.
+    """A resumable replay of a readings table, ``batches_per_round`` batches at a time.
 
     Folders under ``root``: ``input`` (the readings, one folder per batch)
-    and ``rounds`` (one :class:`MarkedRounds` round per batch: its forwarded
-    rows and the marks after it, written by one job, so the marks are
-    persisted atomically with the batch they belong to).  A round is
-    finished when its folder is committed; a stopped replay resumes after the
-    last finished round.
+    and ``rounds`` (a :class:`MarkedRounds`, whose rounds bear the number of
+    their last batch).  The rule goes through a round's batches in order, so
+    the result does not depend on how many a round holds.  A round is finished
+    when its marks are committed; a stopped replay resumes after the last
+    finished round.
     """
 
-    def __init__(self, spark: SparkSession, root: str, marks_fit: bool = True):
+    def __init__(self, spark: SparkSession, root: str, batches_per_round: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.input = f"{self.root}/input"
-        self.rounds = MarkedRounds(spark, f"{self.root}/rounds", marks_fit=marks_fit)
+        self.batches_per_round = batches_per_round
+        self.rounds = MarkedRounds(spark, f"{self.root}/rounds", batch="batch_id")
 
     def _staged_batches(self) -> list[int]:
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.input)
@@ -104,8 +105,7 @@ class Replay:
 
     def last_finished(self) -> int | None:
         """The last batch whose round finished, or None before the first."""
-        done = self.rounds.finished()
-        return done[-1] if done else None
+        return self.rounds.last_finished()
 
     def start(self, readings: DataFrame) -> "Replay":
         """Stage the readings with one folder per batch.
@@ -125,17 +125,14 @@ class Replay:
     def run(self, max_rounds: int | None = None) -> int:
         """Process up to ``max_rounds`` rounds (all when None); returns rounds run."""
         self._schema()
-        rounds = 0
-        previous = self.last_finished()
-        for b in self.batches():
-            if max_rounds is not None and rounds >= max_rounds:
-                break
+        previous, todo = self.last_finished(), self.batches()
+        groups = [todo[i : i + self.batches_per_round] for i in range(0, len(todo), self.batches_per_round)]
+        for group in groups[:max_rounds]:
             rows = self.spark.read.option("basePath", self.input).parquet(
-                f"{self.input}/batch_id={b}").select(*COLUMNS)
-            self.rounds.run_round(rows, b, previous)
-            previous = b
-            rounds += 1
-        return rounds
+                *[f"{self.input}/batch_id={b}" for b in group]).select(*COLUMNS)
+            self.rounds.run_round(rows, group[-1], previous)
+            previous = group[-1]
+        return len(groups[:max_rounds])
 
     def result(self) -> DataFrame:
         """All finished rounds' forwarded rows."""
@@ -143,12 +140,10 @@ class Replay:
         return self.rounds.forwarded()
 
 
-def replay_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The micro-batch rule over the stored readings, one batch per round,
-    carrying the marks between rounds; equal to the table form."""
+def replay_in_batches(spark: SparkSession, data_dir: str, batches_per_round: int = 72) -> DataFrame:
+    """The micro-batch rule over the stored readings, a group of batches per
+    round, carrying the marks between rounds; equal to the table form."""
     readings = read_table(spark, data_dir, READINGS)
-    # Marks never outnumber the sensors, so one count bounds their size.
-    small = ops.fits(readings.select("sensor_id").distinct())
-    replay = Replay(spark, work_dir(spark, "replay-batches"), marks_fit=small).start(readings)
+    replay = Replay(spark, work_dir(spark, "replay-batches"), batches_per_round).start(readings)
     replay.run()
     return replay.result()

@@ -1,15 +1,20 @@
 """Stream jobs replaying the stored tables as streams.
 
-A stored table is landed as one file per micro-batch (landing batches for
+A stored table is landed as one file per batch (landing batches for
 ``sensor_readings``, two-minute arrival windows for ``sensor_messages``), and
 the stream form of a rule runs over it with an ``availableNow`` trigger into
-a folder sink under a checkpoint.  Each job returns its sink read back, so
+a folder sink under a checkpoint.  One trigger takes many batches
+(``batches_per_trigger``) and the rules go through them in order, so the
+result is that of one trigger per batch.  Each job returns its sink read back, so
 its result can be compared with the table form of the same rule.  All
 folders are new ones under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +34,8 @@ from eventsieve.streaming.job import (
 )
 
 WINDOW = "_window"
+# Landed batches that one trigger carries: a day of two-minute batches in ten triggers.
+BATCHES_PER_TRIGGER = 72
 
 
 class _Run:
@@ -41,84 +48,98 @@ class _Run:
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-def _readings_stream(spark: SparkSession, data_dir: str, run: _Run, upto=None) -> DataFrame:
+def _readings_stream(spark: SparkSession, data_dir: str, run: _Run, per_trigger: int, upto=None) -> DataFrame:
     readings = read_table(spark, data_dir, READINGS)
     part = readings if upto is None else readings.where(upto)
     land_batches(part, run.landing, "batch_id")
-    return stream_landed(spark, run.landing, readings.schema, "batch_id")
+    return stream_landed(spark, run.landing, readings.schema, "batch_id", per_trigger)
 
 
-def _run_readings(spark: SparkSession, data_dir: str, name: str, rule) -> tuple[DataFrame, _Run]:
+def _run_readings(spark: SparkSession, data_dir: str, name: str, rule, per_trigger: int) -> tuple[DataFrame, _Run]:
     run = _Run(spark, name)
-    stream = _readings_stream(spark, data_dir, run)
+    stream = _readings_stream(spark, data_dir, run, per_trigger)
     run_bounded(rule(stream), run.sink, run.checkpoint)
     return spark.read.parquet(run.sink), run
 
 
-def stream_dedup_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_monotonic(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
     """The micro-batch rule as a stateful stream, one micro-batch per landing batch."""
-    out, _ = _run_readings(spark, data_dir, "stream-monotonic", sx.stream_dedup_monotonic)
+    out, _ = _run_readings(spark, data_dir, "stream-monotonic",
+                           partial(sx.stream_dedup_monotonic, batch="batch_id"), batches_per_trigger)
     return out
 
 
-def stream_dedup_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_strict(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
     """The per-record rule as a stateful stream."""
-    out, _ = _run_readings(spark, data_dir, "stream-strict", sx.stream_dedup_strict)
+    out, _ = _run_readings(spark, data_dir, "stream-strict",
+                           partial(sx.stream_dedup_strict, batch="batch_id"), batches_per_trigger)
     return out
 
 
-def stream_dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_exact(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
     """Exact dedup on (sensor, event time) as a stream; each pair once."""
-    out, _ = _run_readings(spark, data_dir, "stream-exact", sx.stream_dedup_exact)
+    out, _ = _run_readings(spark, data_dir, "stream-exact",
+                           partial(sx.stream_dedup_exact, batch="batch_id"), batches_per_trigger)
     return out
 
 
-def stream_drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_stale(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
     """A readings stream filtered against the stored marks (a static table)."""
     stored = read_table(spark, data_dir, MARKS)
-    out, _ = _run_readings(spark, data_dir, "stream-stale", lambda s: ops.drop_stale(s, stored))
+    out, _ = _run_readings(spark, data_dir, "stream-stale", lambda s: ops.drop_stale(s, stored),
+                           batches_per_trigger)
     return out
 
 
-def stream_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_marks(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
     """The marks in the state of a finished micro-batch dedup stream."""
-    _, run = _run_readings(spark, data_dir, "stream-marks", sx.stream_dedup_monotonic)
+    _, run = _run_readings(spark, data_dir, "stream-marks",
+                           partial(sx.stream_dedup_monotonic, batch="batch_id"), batches_per_trigger)
     readings_type = read_table(spark, data_dir, READINGS).schema["event_ts"].dataType
     return sx.state_marks(spark, run.checkpoint, "sensor_id", readings_type)
 
 
-def _middle_batch(df: DataFrame, col) -> int:
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
-    return (int(lo) + int(hi)) // 2 if lo is not None else 0
-
-
-def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The micro-batch dedup stream stopped after half the batches and
+def stream_resume(
+    spark: SparkSession, data_dir: str, stop_after: int = 359, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
+    """The micro-batch dedup stream stopped after batch ``stop_after`` and
     restarted from its checkpoint with the rest; both runs' output together."""
     run = _Run(spark, "stream-resume")
     readings = read_table(spark, data_dir, READINGS)
-    middle = _middle_batch(readings, "batch_id")
-    first = _readings_stream(spark, data_dir, run, F.col("batch_id") <= middle)
-    run_bounded(sx.stream_dedup_monotonic(first), run.sink, run.checkpoint)
-    land_batches(readings.where(F.col("batch_id") > middle), run.landing, "batch_id")
-    rest = stream_landed(spark, run.landing, readings.schema, "batch_id")
-    run_bounded(sx.stream_dedup_monotonic(rest), run.sink, run.checkpoint)
+    first = _readings_stream(spark, data_dir, run, batches_per_trigger, F.col("batch_id") <= stop_after)
+    run_bounded(sx.stream_dedup_monotonic(first, batch="batch_id"), run.sink, run.checkpoint)
+    land_batches(readings.where(F.col("batch_id") > stop_after), run.landing, "batch_id")
+    rest = stream_landed(spark, run.landing, readings.schema, "batch_id", batches_per_trigger)
+    run_bounded(sx.stream_dedup_monotonic(rest, batch="batch_id"), run.sink, run.checkpoint)
     return spark.read.parquet(run.sink)
 
 
-def _messages_landed(spark: SparkSession, data_dir: str, run: _Run, upto=None) -> DataFrame:
+def _messages_landed(spark: SparkSession, data_dir: str, run: _Run, per_trigger: int, upto=None) -> DataFrame:
     log = read_log(spark, table_path(data_dir, MESSAGES)).withColumn(WINDOW, arrival_batch())
     part = log if upto is None else log.where(upto)
     land_batches(part, run.landing, WINDOW)
-    return stream_landed(spark, run.landing, log.schema, WINDOW).drop(WINDOW)
+    return stream_landed(spark, run.landing, log.schema, WINDOW, per_trigger)
 
 
-def sensor_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job as a stream over the log, one micro-batch per two-minute
-    arrival window: forwarded messages to a sink, incomplete ones to a
+def sensor_dedup_stream(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
+    """The whole job as a stream over the log, batch by batch of two-minute
+    arrival windows: forwarded messages to a sink, incomplete ones to a
     quarantine.  Returns the forwarded messages."""
     run = _Run(spark, "sensor-dedup")
-    forwarded, quarantine = sx.sensor_dedup_streams(_messages_landed(spark, data_dir, run))
+    forwarded, quarantine = sx.sensor_dedup_streams(
+        _messages_landed(spark, data_dir, run, batches_per_trigger), batch=WINDOW)
     # Both outputs run side by side, as in a deployment.
     side = start_to_folder(quarantine, f"{run.root}/quarantine",
                            f"{run.root}/quarantine-checkpoint", BOUNDED_TRIGGER)
@@ -131,17 +152,21 @@ def sensor_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run.sink)
 
 
-def sensor_dedup_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job stopped midway through the log and restarted from its
-    checkpoint; both runs' forwarded messages together."""
+def sensor_dedup_resume(
+    spark: SparkSession, data_dir: str, stop_before: dt.datetime = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc),
+    batches_per_trigger: int = BATCHES_PER_TRIGGER,
+) -> DataFrame:
+    """The whole job run over messages sent before ``stop_before``, stopped, and
+    restarted from its checkpoint with the rest; both runs' forwarded messages
+    together."""
     run = _Run(spark, "sensor-dedup-resume")
     log = read_log(spark, table_path(data_dir, MESSAGES)).withColumn(WINDOW, arrival_batch())
-    middle = _middle_batch(log, WINDOW)
-    first = _messages_landed(spark, data_dir, run, F.col(WINDOW) < middle)
-    run_bounded(sx.sensor_dedup_streams(first)[0], run.sink, run.checkpoint)
-    land_batches(log.where(F.col(WINDOW) >= middle), run.landing, WINDOW)
-    rest = stream_landed(spark, run.landing, log.schema, WINDOW).drop(WINDOW)
-    run_bounded(sx.sensor_dedup_streams(rest)[0], run.sink, run.checkpoint)
+    early = F.col("timestamp") < F.lit(stop_before)
+    first = _messages_landed(spark, data_dir, run, batches_per_trigger, early)
+    run_bounded(sx.sensor_dedup_streams(first, batch=WINDOW)[0], run.sink, run.checkpoint)
+    land_batches(log.where(~early), run.landing, WINDOW)
+    rest = stream_landed(spark, run.landing, log.schema, WINDOW, batches_per_trigger)
+    run_bounded(sx.sensor_dedup_streams(rest, batch=WINDOW)[0], run.sink, run.checkpoint)
     return spark.read.parquet(run.sink)
 
 

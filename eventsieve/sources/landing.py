@@ -70,8 +70,9 @@ def stream_landed(
     folder: str,
     schema: T.StructType,
     batch_col: str = "batch_id",
+    batches_per_trigger: int = 1,
 ) -> DataFrame:
-    """Read a landing folder as a stream, one landed batch per micro-batch.
+    """Read a landing folder as a stream, ``batches_per_trigger`` landed batches at a time.
 
     ``schema`` is the landed table's schema; the batch column comes from the
     folder names and keeps its type from ``schema``.  Columns keep the order
@@ -80,5 +81,5 @@ def stream_landed(
     fields = [f for f in schema.fields if f.name != batch_col]
     batch_type = schema[batch_col].dataType if batch_col in schema.names else T.LongType()
     read_schema = T.StructType(fields + [T.StructField(batch_col, batch_type, True)])
-    stream = spark.readStream.schema(read_schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    stream = spark.readStream.schema(read_schema).option("maxFilesPerTrigger", batches_per_trigger).parquet(folder)
     return stream.select(*[f.name for f in schema.fields]) if batch_col in schema.names else stream

@@ -1,18 +1,17 @@
-"""The micro-batch rule on a stream as table operations per micro-batch.
-
-``applyInPandasWithState`` hands one key's rows of a micro-batch to a single
-pandas call, so a key holding a large share of a large micro-batch needs that
-much memory in one task.  :class:`MarkedRounds` instead runs every
-micro-batch (through ``foreachBatch``) as one Spark job over aggregates and
-joins: rows newer than the stored marks, one per ``(key, time)``, written
-together with the marks after the batch under ``round=<batch id>``.  The
-next micro-batch reads only the previous round's marks, so state stays one
-row per key, and nothing ever holds a whole key in one task.
-
-A micro-batch that is re-run after a failure has the same id and the same
-input, and its folder is overwritten with the same rows: the output is
-exactly once.  The same rounds also drive a stored table replayed batch by
-batch (:class:`eventsieve.plans.rounds.Replay`).
+"""The micro-batch rule on a stream as table operations per trigger.
+
+``applyInPandasWithState`` hands one key's rows of a trigger to a single pandas
+call, so a key holding a large share of a large trigger needs that much memory
+in one task.  :class:`MarkedRounds` instead runs every trigger (through
+``foreachBatch``) as Spark jobs over aggregates and joins: the round's
+forwarded rows are written first, then the marks after it, taken from what was
+written.  The next round reads only the latest marks, so state stays one row
+per key, and nothing ever holds a whole key in one task.
+
+A round that is re-run after a failure has the same id and the same input and
+replaces its own folders: the output is exactly once.  The same rounds also
+drive a stored table replayed batch by batch
+(:class:`eventsieve.plans.rounds.Replay`).
 """
 
 from __future__ import annotations
@@ -24,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventsieve.functions.timecols import floor_value
-from eventsieve.operators.dedup import first_per_group
-from eventsieve.operators.sizing import DEFAULT_BROADCAST_ROWS
+from eventsieve.operators.dedup import dedup_monotonic
 
 
 class MarkedRounds:
-    """Rounds of the micro-batch rule, one folder per round under ``root``."""
+    """Rounds of the micro-batch rule under ``root``: ``rows/round=N`` and ``marks/round=N``.
+
+    With ``batch``, a round may hold several batches, taken in order.
+    """
 
     def __init__(
         self,
@@ -39,74 +39,67 @@ class MarkedRounds:
         key: str = "sensor_id",
         ts: str = "event_ts",
         order: Sequence[str] = ("seq",),
-        marks_fit: bool = True,
+        batch: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.ts = ts
         self.order = list(order)
-        self.marks_fit = marks_fit
+        self.batch = batch
         self._schema = None
+        self._own_marks: list[int] = []  # written by this object, removed once outdated
 
     # -- folders --------------------------------------------------------
     def _fs(self, path: str):
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
-    def finished(self) -> list[int]:
-        """Ids of committed rounds, ascending."""
-        fs, p = self._fs(self.root)
+    def last_finished(self, before: int | None = None) -> int | None:
+        """The latest committed round (earlier than ``before``), or None.
+
+        Outdated marks are removed, so the listing does not grow with uptime.
+        """
+        fs, p = self._fs(f"{self.root}/marks")
         if not fs.exists(p):
-            return []
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        done = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("round="):
-                if fs.exists(path(f"{self.root}/{name}/_SUCCESS")):
-                    done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+            return None
+        ids = sorted((int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
+                      if s.getPath().getName().startswith("round=")), reverse=True)
+        for i in ids:
+            if (before is None or i < before) and fs.exists(self._fs(f"{self.root}/marks/round={i}/_SUCCESS")[1]):
+                return i
+        return None
 
     def marks_after(self, round_id: int | None) -> DataFrame:
         """Marks (``key``, ``mark``) after round ``round_id``; none before the first."""
-        key_type = self._schema[self.key].dataType
-        ts_type = self._schema[self.ts].dataType
+        schema = T.StructType([T.StructField(self.key, self._schema[self.key].dataType),
+                               T.StructField("mark", self._schema[self.ts].dataType)])
         if round_id is None:
-            empty = T.StructType([T.StructField(self.key, key_type), T.StructField("mark", ts_type)])
-            return self.spark.createDataFrame([], empty)
-        path = f"{self.root}/round={round_id}/kind=mark"
-        return self.spark.read.schema(self._schema).parquet(path).select(
-            self.key, F.col(self.ts).alias("mark"))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/marks/round={round_id}")
 
     # -- one round ------------------------------------------------------
     def run_round(self, rows: DataFrame, round_id: int, previous: int | None) -> None:
         """Forward ``rows`` against the marks after ``previous``; write round ``round_id``."""
         if self._schema is None:
             self._schema = rows.schema
-        floor = floor_value(rows.schema[self.ts].dataType)
-        stored = self.marks_after(previous).select(
-            F.col(self.key).alias("_mk"), F.col("mark").alias("_stored"))
-        side = F.broadcast(stored) if self.marks_fit else stored
-        keep = (
-            F.col(self.key).isNotNull()
-            & F.col(self.ts).isNotNull()
-            & (F.col(self.ts) > F.greatest(F.col("_stored"), floor))
-        )
-        fresh = rows.join(side, F.col(self.key) == F.col("_mk"), "left").where(keep).select(
-            *rows.columns)
-        forwarded = first_per_group(fresh, [self.key, self.ts], self.order)
-        after = stored.select(F.col("_mk").alias(self.key), F.col("_stored").alias(self.ts)).unionByName(
-            forwarded.select(self.key, self.ts)
-        ).groupBy(self.key).agg(F.max(self.ts).alias(self.ts))
-        out = forwarded.withColumn("kind", F.lit("row")).unionByName(
-            after.withColumn("kind", F.lit("mark")), allowMissingColumns=True)
-        out.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/round={round_id}")
+        stored = self.marks_after(previous)
+        path = f"{self.root}/rows/round={round_id}"
+        dedup_monotonic(rows, self.key, self.ts, self.order, batch=self.batch,
+                        initial_marks=stored).write.mode("overwrite").parquet(path)
+        reached = self.spark.read.schema(self._schema).parquet(path).select(self.key, F.col(self.ts).alias("mark"))
+        stored.unionByName(reached).groupBy(self.key).agg(F.max("mark").alias("mark")).write.mode(
+            "overwrite").parquet(f"{self.root}/marks/round={round_id}")
+        # The marks before this round stay for a re-run of it.
+        for old in [r for r in self._own_marks if previous is not None and r < previous]:
+            fs, p = self._fs(f"{self.root}/marks/round={old}")
+            fs.delete(p, True)
+            self._own_marks.remove(old)
+        self._own_marks.append(round_id)
 
     # -- as a stream sink ----------------------------------------------
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = [r for r in self.finished() if r < batch_id]
-        self.run_round(batch, batch_id, earlier[-1] if earlier else None)
+        self.run_round(batch, batch_id, self.last_finished(before=batch_id))
 
     def start(
         self,
@@ -114,7 +107,7 @@ class MarkedRounds:
         checkpoint: str,
         trigger: Mapping[str, object] | None = None,
     ) -> StreamingQuery:
-        """Run the rule on ``stream``, one round per micro-batch."""
+        """Run the rule on ``stream``, one round per trigger."""
         self._schema = stream.schema
         return (
             stream.writeStream.foreachBatch(self._on_batch)
@@ -125,19 +118,13 @@ class MarkedRounds:
 
     def forwarded(self) -> DataFrame:
         """Every committed round's forwarded rows."""
-        done = self.finished()
-        if not done:
+        last = self.last_finished()
+        if last is None:
             return self.spark.createDataFrame([], self._schema)
-        out = self.spark.read.parquet(self.root)
-        cols = [F.col(f.name).cast(f.dataType) for f in self._schema.fields]
-        return out.where((F.col("kind") == "row") & F.col("round").isin(done)).select(*cols)
+        schema = T.StructType([*self._schema.fields, T.StructField("round", T.LongType())])
+        out = self.spark.read.schema(schema).parquet(f"{self.root}/rows")
+        return out.where(F.col("round") <= last).select(*self._schema.names)
 
     def marks(self) -> DataFrame:
         """The marks after the last committed round."""
-        done = self.finished()
-        return self.marks_after(done[-1] if done else None)
-
-
-def default_marks_fit(sensors: int) -> bool:
-    """Whether a marks table of ``sensors`` rows is within the broadcast bound."""
-    return sensors <= DEFAULT_BROADCAST_ROWS
+        return self.marks_after(self.last_finished())

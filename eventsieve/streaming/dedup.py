@@ -9,8 +9,10 @@
 * :func:`stream_dedup_exact`: ``dropDuplicates`` on ``(key, ts)``, whose state
   holds every pair seen.
 
-Outputs are append-only.  The rows of a key in one micro-batch are handled
-by one task, so the trigger interval bounds the work of a hot key.
+Outputs are append-only.  Where a trigger carries several landed batches,
+``batch`` names their column and the rules go through them in order, so the
+output is that of one trigger per batch.  The rows of a key in one trigger are
+handled by one task, so the trigger's size bounds the work of a hot key.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from eventsieve.functions.timecols import from_micros, to_micros
 from eventsieve.streaming import state as st
 
 _STATE_SCHEMA = "mark long"
+# Event times that share one list of seen times in the exact rule's state.
+_SPAN_US = 3_600_000_000
+_NO_TIME = -(1 << 63)
 
 
 def _names(cols: Sequence[str] | str) -> list[str]:
@@ -64,12 +69,15 @@ def stream_dedup_monotonic(
     ts: str = "event_ts",
     order: Sequence[str] | str = "seq",
     floor_us: int = 0,
+    batch: str | None = None,
 ) -> DataFrame:
-    """The micro-batch rule on a stream; see :func:`eventsieve.operators.dedup_monotonic`."""
+    """The micro-batch rule on a stream; see :func:`eventsieve.operators.dedup_monotonic`.
+
+    Without ``batch`` every trigger is one batch."""
     keys = _names(key)
-    d, texts = _prepared(df, keys, ts, _names(order), floor_us)
+    d, texts = _prepared(df, keys, ts, [*_names(order), *([batch] if batch else [])], floor_us)
     out = d.groupBy(*keys).applyInPandasWithState(
-        st.monotonic(ts, _names(order)), d.schema, _STATE_SCHEMA, "append",
+        st.monotonic(ts, _names(order), batch), d.schema, _STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
     return _restored(out, df, ts, texts)
@@ -81,13 +89,15 @@ def stream_dedup_strict(
     ts: str = "event_ts",
     order: str = "seq",
     floor_us: int = 0,
+    batch: str | None = None,
 ) -> DataFrame:
-    """The per-record rule on a stream.  Equal to the table form as long as
-    each key's rows arrive in ``order`` across micro-batches."""
+    """The per-record rule on a stream: rows arrive by trigger, then ``batch``,
+    then ``order``.  Equal to the table form as long as each key's rows arrive
+    in ``order``."""
     keys = _names(key)
-    d, texts = _prepared(df, keys, ts, [order], floor_us)
+    d, texts = _prepared(df, keys, ts, [order, *([batch] if batch else [])], floor_us)
     out = d.groupBy(*keys).applyInPandasWithState(
-        st.strict(ts, order, floor_us), d.schema, _STATE_SCHEMA, "append",
+        st.strict(ts, order, floor_us, batch), d.schema, _STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
     return _restored(out, df, ts, texts)
@@ -97,10 +107,23 @@ def stream_dedup_exact(
     df: DataFrame,
     key: Sequence[str] | str = "sensor_id",
     ts: str = "event_ts",
+    batch: str | None = None,
 ) -> DataFrame:
     """Each ``(key, ts)`` pair once, in the first micro-batch that carries it.
 
     Which row of that batch is emitted is not defined; the state keeps every
-    pair, so size it with the distinct-events estimate.
+    pair, so size it with the distinct-events estimate.  With ``batch``, a
+    trigger may carry several batches and the smallest one's row is emitted;
+    the state then holds one list of times per key and hour of event time.
     """
-    return df.dropDuplicates([*_names(key), ts])
+    keys = _names(key)
+    if batch is None:
+        return df.dropDuplicates([*keys, ts])
+    micros = F.coalesce(to_micros(F.col(ts), df.schema[ts].dataType), F.lit(_NO_TIME))
+    texts = {f.name: f.dataType for f in df.schema.fields if f.name not in (*keys, ts, batch)}
+    d = df.select(*[F.col(c).cast("string").alias(c) if c in texts else F.col(c) for c in df.columns if c != ts],
+                  micros.alias("_time")).withColumn("_span", F.floor(F.col("_time") / _SPAN_US))
+    out = d.groupBy(*keys, "_span").applyInPandasWithState(
+        st.exact("_time", batch), d.schema, "seen array<long>", "append", GroupStateTimeout.NoTimeout)
+    time = F.when(F.col("_time") != _NO_TIME, F.col("_time"))
+    return _restored(out.withColumn(ts, time), df, ts, texts)

@@ -2,10 +2,12 @@
 
 State is one integer per key: the mark, in microseconds since the epoch.
 Event times reach these functions as integer microseconds, never as pandas
-timestamps, so results do not depend on the session time zone.  Each
-function sees one key's rows of one micro-batch, possibly in several Arrow
-chunks; every chunk is filtered against the mark as it stood before the
-batch, and the mark is updated once, after the whole batch.
+timestamps, so results do not depend on the session time zone.
+
+A trigger may carry several landed batches.  With ``batch``, a key's rows are
+taken batch by batch in ascending order and the mark rises after each, so the
+output does not depend on how many batches a trigger holds.  Arrow chunks are
+reduced one by one, so memory follows a key's distinct times, not its rows.
 """
 
 from __future__ import annotations
@@ -16,53 +18,75 @@ import numpy as np
 import pandas as pd
 
 
-def monotonic(ts: str, order: Sequence[str]):
-    """The micro-batch rule: rows newer than the mark, one per time (smallest
-    ``order``), emitted in ascending time; the mark becomes the largest."""
-    order = list(order)
+def _marks_before(groups: np.ndarray, times: np.ndarray, mark: int) -> np.ndarray:
+    """Per row, the largest of ``mark`` and all times of earlier groups; groups are sorted."""
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    highest = np.maximum.accumulate(np.maximum(np.maximum.reduceat(times, starts), mark))
+    return np.repeat(np.r_[mark, highest[:-1]], np.diff(np.r_[starts, len(times)]))
+
+
+def _numbers(rows: pd.DataFrame, columns: list[str]) -> np.ndarray:
+    """Ascending numbers of the distinct values of ``columns``."""
+    return rows.groupby(columns, sort=True, dropna=False).ngroup().to_numpy()
+
+
+def monotonic(ts: str, order: Sequence[str], batch: str | None = None):
+    """The micro-batch rule: per batch, rows newer than the mark, one per time
+    (smallest ``order``), emitted in ascending time; then the mark rises."""
+    order, lead = list(order), [batch] if batch else []
+
+    def firsts(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values([*lead, ts, *order], kind="stable").drop_duplicates(subset=[*lead, ts])
 
     def step(key, chunks: Iterator[pd.DataFrame], state):
-        mark = state.get[0] if state.exists else None
-        parts = []
-        for chunk in chunks:
-            if mark is not None:
-                chunk = chunk[chunk[ts].to_numpy() > mark]
-            if len(chunk):
-                parts.append(chunk)
-        if not parts:
+        mark = state.get[0] if state.exists else np.iinfo(np.int64).min
+        parts = [firsts(chunk[chunk[ts].to_numpy() > mark]) for chunk in chunks]
+        rows = firsts(pd.concat(parts, ignore_index=True)) if len(parts) > 1 else parts[0]
+        if not len(rows):
             return
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        rows = rows.sort_values([ts, *order], kind="stable").drop_duplicates(subset=[ts], keep="first")
-        state.update((int(rows[ts].iloc[-1]),))
+        times = rows[ts].to_numpy()
+        if batch:
+            rows = rows[times > _marks_before(_numbers(rows, [batch]), times, mark)]
+        state.update((int(times.max()),))
         yield rows
 
     return step
 
 
-def strict(ts: str, order: str, floor_us: int = 0):
+def strict(ts: str, order: str, floor_us: int = 0, batch: str | None = None):
     """The per-record rule: a row passes when its time is above the mark and
-    above every row of the key with a smaller ``order``; rows with equal
-    ``order`` do not hold each other back, and full copies count once.  The
-    mark becomes the largest time seen."""
+    above every row of the key that arrived before it, by ``batch``, then
+    ``order``; rows that arrived together do not hold each other back, and full
+    copies count once.  The mark becomes the largest time seen."""
+    arrival = [batch, order] if batch else [order]
 
     def step(key, chunks: Iterator[pd.DataFrame], state):
         mark = state.get[0] if state.exists else floor_us
-        parts = []
-        for chunk in chunks:
-            chunk = chunk[chunk[ts].to_numpy() > mark]
-            if len(chunk):
-                parts.append(chunk)
-        if not parts:
+        parts = [chunk[chunk[ts].to_numpy() > mark].drop_duplicates() for chunk in chunks]
+        rows = pd.concat(parts, ignore_index=True).drop_duplicates().sort_values(arrival, kind="stable")
+        if not len(rows):
             return
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        rows = rows.drop_duplicates().sort_values(order, kind="stable")
-        per_order = rows.groupby(order, sort=True)[ts].max()
-        before = np.maximum.accumulate(per_order.to_numpy())
-        before = np.concatenate(([mark], np.maximum(before[:-1], mark)))
-        prev = pd.Series(before, index=per_order.index)
-        kept = rows[rows[ts].to_numpy() > prev.reindex(rows[order]).to_numpy()]
-        state.update((int(max(mark, per_order.max())),))
-        if len(kept):
-            yield kept
+        times = rows[ts].to_numpy()
+        state.update((int(times.max()),))
+        yield rows[times > _marks_before(_numbers(rows, arrival), times, mark)]
+
+    return step
+
+
+def exact(time: str, batch: str):
+    """Rows whose ``time`` is new for the key, from the smallest ``batch`` that has it.
+
+    State is the list of times seen, so a key must stand for a bounded span."""
+
+    def firsts(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(batch, kind="stable").drop_duplicates(subset=[time])
+
+    def step(key, chunks: Iterator[pd.DataFrame], state):
+        seen = list(state.get[0]) if state.exists else []
+        parts = [firsts(chunk[~chunk[time].isin(seen)]) for chunk in chunks]
+        rows = firsts(pd.concat(parts, ignore_index=True))
+        if len(rows):
+            state.update((seen + rows[time].tolist(),))
+            yield rows
 
     return step
