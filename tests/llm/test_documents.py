@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.llm import fingerprints, language_id, lm_score, mixing, near_dedup, packing
 from eventsieve.llm import repeated_passages, secret_scan, token_counts, tokenize
+from eventsieve.llm.neighbours import nearest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, n_tokens int"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -190,3 +191,28 @@ def test_swaps_empty_bins():
     lengths = np.array([6, 6, 5, 5, 4, 4], np.int64)
     bins = packing.improve([[0, 4], [1, 5], [2], [3]], lengths, 10)
     assert len(bins) == 3 and sorted(i for b in bins for i in b) == list(range(6))
+
+
+def test_nearest_vectors_with_copies_and_odd_rows(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 8))
+    x[100:160] = x[7]  # many equal vectors
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    odd = [(1000, None), (1050, [0.0] * 8), (1100, [float("nan")] * 8), (1150, [None] * 8), (None, [1.0] * 8), rows[50]]
+    table = spark.createDataFrame(rows + odd, "vec_id int, embedding array<double>").withColumn("node", F.lit(1))
+    found = {}
+    for r in nearest(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    assert sorted(found) == list(range(0, 400, 50))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    right = 0
+    for q, hits in found.items():
+        score = np.round(unit @ unit[q], 12)
+        wanted = [int(i) for i in np.lexsort((np.arange(400), -score)) if i != q][:5]
+        assert [h[0] for h in hits] == [1, 2, 3, 4, 5]
+        assert np.allclose([h[2] for h in hits], score[[h[1] for h in hits]])
+        right += len({h[1] for h in hits} & set(wanted))
+    assert [h[1] for h in found[100]] == [7, 101, 102, 103, 104]
+    assert right >= 0.9 * 5 * len(found)
+    assert nearest(table.limit(0), F.lit(True)).count() == 0
+    assert nearest(table.limit(1), F.lit(True)).count() == 0
