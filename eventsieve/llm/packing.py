@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventsieve.llm.tokenize import token_pieces
 from eventsieve.session import stage
@@ -130,7 +131,7 @@ def pack_pieces(pieces: DataFrame, size: int = 2048, pack_pieces: int = PACK_PIE
     rest = pieces.where(F.col("length") < size)
     packs = max(1, round(pieces.count() / pack_pieces))
     pack = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(packs))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     packed = rest.withColumn("pack", pack).groupBy("pack").applyInArrow(_pack(size), schema)
     alone = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
     return packed.unionByName(alone)
