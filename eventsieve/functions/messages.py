@@ -35,13 +35,22 @@ _JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuote
 _DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 _NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+# Words that the parser takes for numbers but that are not JSON outside a string.
+_NOT_A_NUMBER = "NaN|INF|Infinity"
 
 
-def _time(text: Column) -> Column:
-    """Date-times (UTC unless they say otherwise) and epoch seconds; other text is null."""
+def _bare_words(text: Column) -> Column:
+    """Whether such a word stands outside the strings; only texts that have one are looked at closely."""
+    return text.rlike(_NOT_A_NUMBER) & F.regexp_replace(text, _STRING, "").rlike(_NOT_A_NUMBER)
+
+
+def _time(text: Column, quoted: Column) -> Column:
+    """Date-times (UTC unless they say otherwise) and unquoted epoch seconds; other text is null."""
     zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     seconds = F.timestamp_micros(F.floor(text.try_cast("decimal(28,9)") * 1_000_000).cast("long"))
-    return F.when(text.rlike(_DATE_TIME), zoned.try_cast("timestamp")).when(text.rlike(_NUMBER), seconds)
+    return F.when(text.rlike(_DATE_TIME), zoned.try_cast("timestamp")).when(
+        text.rlike(_NUMBER) & ~quoted, seconds)
 
 
 def _finite(value: Column) -> Column:
@@ -64,7 +73,7 @@ def decode(
     """
     text = F.trim(F.col(value).cast("string"))
     # As the only element of an array, a value with anything after its object is malformed.
-    framed = F.when(text.startswith("{") & text.endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    framed = F.when(text.startswith("{") & text.endswith("}") & ~_bare_words(text), F.concat(F.lit("["), text, F.lit("]")))
     times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
     raw = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType) for f in schema.fields])
     parsed = F.from_json(framed, T.ArrayType(raw), _JSON_READ_OPTIONS)
@@ -72,12 +81,12 @@ def decode(
     # The reading is unpacked through a generator: filters on its fields then
     # stay above the parse instead of being pushed below it with a copy of
     # from_json per field, so every message is parsed exactly once.
-    out = df.select(*[F.col(c) for c in keep], F.inline(one))
+    out = df.select(*[F.col(c) for c in keep], F.inline(one), text.alias("_text"))
     fields = []
     for f in schema.fields:
         c = F.col(f.name)
         if f.name in times:
-            c = _time(c)
+            c = _time(c, F.col("_text").rlike(rf'"{f.name}"\s*:\s*"[^"]*"'))
         elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             c = _finite(c)
         fields.append(c.alias(f.name))

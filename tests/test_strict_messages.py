@@ -13,11 +13,12 @@ from eventsieve.functions import conform, decode
 # Message texts made up for the test, with what the field must be.
 REJECTED = [
     '{"sensor_id":1} x', '{"sensor_id":1} {"sensor_id":2}', "{'sensor_id':1}", '[{"sensor_id":1}]', '{"sensor_id":1', "", None,
+    '{"sensor_id":1,"temperature":NaN}', '{"sensor_id":1,"note":"a \\" b","humidity":-Infinity}',
 ]
 TIMES = {
     '"2026-03-02T00:00:01"': dt.datetime(2026, 3, 2, 0, 0, 1),
     '"2026-03-02 00:00:00.123456789+02:00"': dt.datetime(2026, 3, 1, 22, 0, 0, 123456),
-    "1772409610.5": dt.datetime(2026, 3, 2, 0, 0, 10, 500000),
+    "1772409610.5": dt.datetime(2026, 3, 2, 0, 0, 10, 500000), '"1772409610"': None,
     '"12:30:00"': None, '"2026-03-02"': None, '"2026-3-2 0:0:10"': None, '"2026-02-30T00:00:00"': None,
     '"2026-03-02T00:00:00[Europe/Berlin]"': None,
 }
@@ -38,6 +39,8 @@ def test_times_and_infinities(utc):
     odd = utc.createDataFrame([('{"temperature":"Infinity","humidity":"NaN"}',)], "value string")
     row = decode(odd).first()
     assert row.temperature is None and row.humidity != row.humidity
+    told = utc.createDataFrame([('{"sensor_id":4,"note":"it said \\"NaN\\", twice"}',)], "value string")
+    assert decode(told).first().sensor_id == 4
 
 
 def test_failing_on_incomplete_readings_survives_pruning(spark):
