@@ -13,8 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at a time; a longer single document is one chunk.
-CHUNK_BYTES = 2_000_000
+# Bytes of text hashed at a time, few enough for the processor's cache to hold
+# the arrays made of them; a longer single document is one chunk.
+CHUNK_BYTES = 200_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -46,10 +47,10 @@ _powers: dict[str, np.ndarray] = {}
 def _power(kind: str, base: int, n: int) -> np.ndarray:
     have = _powers.get(kind)
     if have is None or len(have) < n:
-        have = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
+        have = np.full(max(n, 2 * CHUNK_BYTES), base, np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if n <= 4 * CHUNK_BYTES:
+        if n <= 40 * CHUNK_BYTES:
             _powers[kind] = have
     return have[:n]
 

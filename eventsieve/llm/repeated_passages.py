@@ -6,8 +6,8 @@ bytes, and then, with these new buckets, 50 bytes on, which gives 100.  Suffixes
 that are alone in their bucket leave, so only the rest is moved:
 
 1. Every 100-byte string contains one smallest 25-byte bucket, its anchor.
-   Neighbouring strings with the same anchor form a run.  Runs are compared as
-   a whole between documents.
+   Neighbouring strings with the same anchor form a run.  Anchors that only one
+   document has leave first; other runs are compared as a whole between documents.
 2. Strings are compared one by one only where an anchor has several runs, as
    at the edges of a repeated passage.
 """
@@ -80,7 +80,8 @@ def _run_rows(batches):
 
 
 def _known(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
-    return np.sort(np.array(batch.column(name)[row].as_py() or [], np.int64))
+    cell = batch.column(name)[row]
+    return np.sort(cell.values.to_numpy()) if cell.is_valid else np.zeros(0, np.int64)
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -99,7 +100,7 @@ def _edge_rows(batches):
                 if len(wanted):
                     ids = np.unique(np.concatenate([whole[first[i] : last[i]] for i in wanted])).view(np.int64)
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array([batch.column("doc_id")[row + k].as_py()] * len(ids), pa.int64()), "passage": ids})
+                        "doc_id": np.full(len(ids), batch.column("doc_id")[row + k].as_py(), np.int64), "passage": ids})
 
 
 def _removed_rows(batches):
@@ -146,13 +147,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
     named = docs.where("doc_id is not null")
     runs = named.mapInArrow(_run_rows, "doc_id long, anchor long, run long")
+    common = runs.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    runs, _ = stage(runs.join(common.select("anchor"), "anchor", "left_semi"), "common-runs")
     first = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    several = first.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
-    shared, _ = stage(first.join(several, "anchor", "left").where("first < last or runs is not null"), "runs")
-    met = runs.join(shared.select("anchor", "run", "first", "runs"), ["anchor", "run"])
+    several = runs.groupBy("anchor").agg((F.min("run") < F.max("run")).alias("several")).where("several")
+    shared, _ = stage(first.join(several, "anchor", "left").where("first < last or several"), "runs")
+    met = runs.join(shared.select("anchor", "run", "first", "several"), ["anchor", "run"])
     notes, _ = stage(met.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("doc_id") > F.col("first"), F.col("run"))).alias("covered"),
-        F.collect_list(F.when((F.col("doc_id") == F.col("first")) & F.col("runs").isNotNull(), F.col("run"))).alias("edges")),
+        F.collect_list(F.when((F.col("doc_id") == F.col("first")) & F.col("several").isNotNull(), F.col("run"))).alias("edges")),
         "runs-of-documents")
     edges, _ = stage(named.join(notes.where(F.size("edges") > 0).select("doc_id", "edges"), "doc_id").mapInArrow(
         _edge_rows, "doc_id long, passage long"), "edges")
