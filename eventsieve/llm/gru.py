@@ -7,6 +7,8 @@ import numpy as np
 from eventsieve.llm.hashing import constants
 
 END = 0  # the class that closes a document; state starts afresh after it
+# States whose output is computed at once when scoring.
+OUTPUT_ROWS = 4096
 
 
 class ClassGRU:
@@ -19,7 +21,7 @@ class ClassGRU:
 
         self.width = width
         self.weights: list[np.ndarray] = []
-        scale = 1 / np.sqrt(width)
+        scale = float(1 / np.sqrt(width))  # a plain number keeps the weights in single precision
         self.weights.append(start(classes, 3 * width) * scale)  # input, with bias
         self.weights.append(start(width, 3 * width) * scale)  # recurrent
         self.weights.append(start(width, classes) * scale)  # output
@@ -101,11 +103,24 @@ class ClassGRU:
         total, state = np.zeros(len(order)), np.zeros((len(order), self.width), np.float32)
         before = np.full(len(order), END)
         active = np.searchsorted(-lengths, -np.arange(1, (lengths.max() if len(lengths) else 0) + 1), "right")
+        states, wanted, waiting = [], [], 0
         for t, m in enumerate(active.tolist()):
             state, _ = self.step(before[:m], state[:m])
-            now = tokens[starts[:m] + t]
-            total[:m] += self.log_chances(state)[np.arange(m), now]
-            before = now
+            before = tokens[starts[:m] + t]
+            states.append(state)
+            wanted.append(before)
+            waiting += m
+            if waiting >= OUTPUT_ROWS or t + 1 == len(active):
+                rows = np.concatenate([np.arange(len(w)) for w in wanted])
+                found = self._log_chance_of(np.concatenate(states), np.concatenate(wanted))
+                total += np.bincount(rows, found, len(total))
+                states, wanted, waiting = [], [], 0
         out = np.zeros(len(order))
         out[order] = total
         return out
+
+    def _log_chance_of(self, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        scores = states @ self.weights[2] + self.weights[3]
+        scores -= scores.max(1, keepdims=True)
+        given = scores[np.arange(len(wanted)), wanted]
+        return given - np.log(np.exp(scores, out=scores).sum(1))

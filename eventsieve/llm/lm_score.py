@@ -26,7 +26,8 @@ HELD_WORDS = 1 << 18
 # The end, the most frequent words one by one, and groups of words with like endings.
 OWN_CLASSES = 32
 ENDING_CLASSES = 96
-CHUNK_BYTES = 4_000_000
+# Text whose documents advance through the network together.
+GROUP_BYTES = 16_000_000
 _END_HASH = int(constants(1, seed=77)[0] >> np.uint64(1))
 
 
@@ -41,10 +42,27 @@ def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return out, np.insert(group, places, END), rows + np.arange(len(rows))
 
 
+def _token_groups(texts: pa.Array):
+    """First row, tokens, classes of their endings and offsets, for about ``GROUP_BYTES`` of text at a time."""
+    first, size, parts = 0, 0, []
+    for row, data, at in chunks(texts):
+        if size >= GROUP_BYTES:
+            yield first, *_joined(parts)
+            first, size, parts = row, 0, []
+        parts.append(_tokens(data, at))
+        size += len(data)
+    if parts:
+        yield first, *_joined(parts)
+
+
+def _joined(parts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    tokens, group, rows = zip(*parts)
+    return np.concatenate(tokens), np.concatenate(group), np.cumsum(np.concatenate([[0], *map(np.diff, rows)]))
+
+
 def _count_rows(batches):
     for batch in batches:
-        for _, data, at in chunks(batch.column("text"), CHUNK_BYTES):
-            tokens, group, _ = _tokens(data, at)
+        for _, tokens, group, _ in _token_groups(batch.column("text")):
             words, first, n = np.unique(tokens, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": words, "group": group[first].astype(np.int32), "n": n})
 
@@ -79,8 +97,7 @@ def _classes(own: dict[int, int], tokens: np.ndarray, group: np.ndarray) -> np.n
 def _class_rows(own: dict[int, int]):
     def run(batches):
         for batch in batches:
-            for _, data, at in chunks(batch.column("text"), CHUNK_BYTES):
-                tokens, group, rows = _tokens(data, at)
+            for _, tokens, group, rows in _token_groups(batch.column("text")):
                 classes = _classes(own, tokens, group).astype(np.uint8)
                 yield pa.RecordBatch.from_pydict({
                     "classes": pa.array([classes[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])], pa.binary())})
@@ -133,9 +150,8 @@ def _score_rows(words: np.ndarray, counts: np.ndarray, own: dict[int, int], mass
     def run(batches):
         number = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for row, data, at in chunks(batch.column("text"), CHUNK_BYTES):
-                tokens, group, rows = _tokens(data, at)
-                classes, n = _classes(own, tokens, group), len(at) - 1
+            for row, tokens, group, rows in _token_groups(batch.column("text")):
+                classes, n = _classes(own, tokens, group), len(rows) - 1
                 place = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
                 held = words[place] == tokens if len(words) else np.zeros(len(tokens), bool)
                 value = np.zeros(len(tokens))
