@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from eventsieve import operators as ops
 from eventsieve import streaming as sx
+from eventsieve.functions.messages import decode
 from eventsieve.plans.messages import MESSAGES, arrival_batch
 from eventsieve.plans.readings import MARKS, READINGS
-from eventsieve.session import work_dir
+from eventsieve.session import stage, work_dir
 from eventsieve.sources.landing import land_batches, stream_landed
 from eventsieve.sources.log import read_log, stream_log
 from eventsieve.sources.tables import read_table, table_path
@@ -30,6 +31,7 @@ from eventsieve.streaming.job import (
     BOUNDED_TRIGGER,
     quarantine_stream,
     run_bounded,
+    start_live_job,
     start_to_folder,
 )
 
@@ -170,6 +172,71 @@ def sensor_dedup_resume(
     return spark.read.parquet(run.sink)
 
 
+NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+
+
+def _run_live(messages: DataFrame, root: str) -> None:
+    """One call of the live job over what has landed, until both outputs have it."""
+    queries = start_live_job(messages, root, trigger=BOUNDED_TRIGGER, batch=WINDOW)
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def sensor_dedup_live(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
+    """The live job started by its one call: what both of its outputs hold once the log is read."""
+    run = _Run(spark, "sensor-dedup-live")
+    _run_live(_messages_landed(spark, data_dir, run, batches_per_trigger), run.root)
+    parts = [spark.read.parquet(f"{run.root}/{name}").select(F.lit(name).alias("output"), F.col("key").cast("string"), "value")
+             for name in ("forwarded", "quarantine")]
+    return parts[0].unionByName(parts[1])
+
+
+def stream_dedup_messages_quarantine(
+    spark: SparkSession, data_dir: str, stop_before: dt.datetime = NOON, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
+    """The live job's quarantine after a stop at ``stop_before`` and a second, equal call.
+
+    ``value`` holds the message's own bytes: casting them to text and back changes none.
+    """
+    run = _Run(spark, "sensor-dedup-quarantine")
+    log = read_log(spark, table_path(data_dir, MESSAGES)).withColumn(WINDOW, arrival_batch())
+    early = F.col("timestamp") < F.lit(stop_before)
+    _run_live(_messages_landed(spark, data_dir, run, batches_per_trigger, early), run.root)
+    land_batches(log.where(~early), run.landing, WINDOW)
+    _run_live(stream_landed(spark, run.landing, log.schema, WINDOW, batches_per_trigger), run.root)
+    return spark.read.parquet(f"{run.root}/quarantine").select(
+        "topic", "partition", "offset", F.col("value").cast("binary").alias("value"), "missing")
+
+
+def sensor_dedup_lost_checkpoint(
+    spark: SparkSession, data_dir: str, lost_at: dt.datetime = NOON, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
+    """The whole job run until ``lost_at``, where it loses its checkpoint, and run again from the earliest message.
+
+    The second run takes every sensor's mark from the messages already
+    forwarded, so it forwards only what is still owed.  Those messages hold
+    milliseconds; a reading within the mark's millisecond counts as forwarded.
+    Each run has its own folder in the sink, since a folder sink numbers its
+    commits by the checkpoint and would skip those of a new one.
+    """
+    run = _Run(spark, "sensor-dedup-lost")
+    early = F.col("timestamp") < F.lit(lost_at)
+    first = _messages_landed(spark, data_dir, run, batches_per_trigger, early)
+    run_bounded(sx.sensor_dedup_streams(first, batch=WINDOW)[0], f"{run.sink}/run=1", run.checkpoint)
+    sent = decode(spark.read.parquet(f"{run.sink}/run=1"))
+    marks, _ = stage(sent.groupBy("sensor_id").agg(
+        (F.max("timestamp") + F.expr("INTERVAL 0.000999 SECOND")).alias("mark")), "marks-of-sink")
+    again = _Run(spark, "sensor-dedup-regained")
+    whole = _messages_landed(spark, data_dir, again, batches_per_trigger)
+    run_bounded(sx.sensor_dedup_streams(whole, batch=WINDOW, marks=marks)[0], f"{run.sink}/run=2", again.checkpoint)
+    return spark.read.parquet(f"{run.sink}/run=1", f"{run.sink}/run=2").select("key", "value")
+
+
 def stream_quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages with an incomplete reading, streamed into a quarantine folder."""
     run = _Run(spark, "quarantine")
