@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from eventsieve.llm.hashing import constants
@@ -11,6 +13,22 @@ END = 0  # the class that closes a document; state starts afresh after it
 OUTPUT_ROWS = 4096
 
 
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities of each row's scores, which are overwritten."""
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
+
+
+def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """``table[at] += rows``, with the rows of equal places summed."""
+    order = np.argsort(at, kind="stable")
+    places = at[order]
+    starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    table[places[starts]] += np.add.reduceat(rows[order], starts)
+
+
 class ClassGRU:
     """Predicts the next token's class from all classes before it in the document."""
 
@@ -36,61 +54,77 @@ class ClassGRU:
         fresh = np.tanh(given[:, 2 * n :] + reset * past[:, 2 * n :])
         return fresh + keep * (state - fresh), (token, state, keep, reset, fresh, past[:, 2 * n :])
 
-    def log_chances(self, state: np.ndarray) -> np.ndarray:
-        """Natural logarithms of every class's probability."""
-        scores = state @ self.weights[2] + self.weights[3]
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-    def train(self, tokens: np.ndarray, streams: int = 64, window: int = 24, passes: int = 2,
-              rate: float = 0.01) -> None:
-        """Fit by truncated backpropagation: state runs on over windows, gradients stay in one."""
-        streams = max(1, min(streams, len(tokens) // (2 * window)))
-        length = (len(tokens) - 1) // streams
-        if length < 1:
-            return
-        given = tokens[: streams * length].reshape(streams, length)
-        wanted = tokens[1 : streams * length + 1].reshape(streams, length)
+    def train(self, blocks: Iterable[np.ndarray], rate: float = 0.01, streams: int = 256, window: int = 24) -> int:
+        """Fit on every token of ``blocks`` by truncated backpropagation; returns their number.
+
+        A block holds whole documents, each with its end.  It is cut into
+        streams that advance together: state runs on over windows, gradients
+        stay in one.  The streams meet in a ring, so each token is predicted.
+        """
         first = [np.zeros_like(w) for w in self.weights]
         second = [np.zeros_like(w) for w in self.weights]
-        updates, total = 0, passes * -(-length // window)
-        for _ in range(passes):
-            state = np.zeros((streams, self.width), np.float32)
+        updates, seen = 0, 0
+        for tokens in blocks:
+            seen += len(tokens)
+            rows = max(1, min(streams, len(tokens) // (4 * window)))
+            length = -(-len(tokens) // rows)
+            ring = np.resize(tokens, rows * length + 1)
+            given, wanted = ring[:-1].reshape(rows, length), ring[1:].reshape(rows, length)
+            state = np.zeros((rows, self.width), np.float32)
             for at in range(0, length, window):
                 grads, state = self._gradients(given[:, at : at + window], wanted[:, at : at + window], state)
                 updates += 1
-                size = np.sqrt(sum(float((g * g).sum()) for g in grads))
-                now = rate * (1 - 0.9 * updates / total)
+                size = np.sqrt(sum(float(np.vdot(g, g)) for g in grads))
                 for w, g, m, v in zip(self.weights, grads, first, second):
-                    g = g * np.float32(min(1.0, 1.0 / (size + 1e-9)))
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    w -= now * (m / (1 - 0.9**updates)) / (np.sqrt(v / (1 - 0.99**updates)) + 1e-6)
+                    g *= np.float32(min(1.0, 1.0 / (size + 1e-9)))
+                    m += np.float32(0.1) * (g - m)
+                    v += np.float32(0.01) * (g * g - v)
+                    root = np.sqrt(v * np.float32(1 / (1 - 0.99**updates))) + np.float32(1e-6)
+                    w -= np.float32(rate / (1 - 0.9**updates)) * m / root
+        return seen
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray, state: np.ndarray):
-        n, rows, kept, errors, states = self.width, np.arange(len(given)), [], [], []
-        for t in range(given.shape[1]):
-            state, cache = self.step(given[:, t], state * (given[:, t] != END)[:, None])
-            error = np.exp(self.log_chances(state))
-            error[rows, wanted[:, t]] -= 1
+        """Gradients of the mean loss over one window, and the state after it."""
+        n, kept, states = self.width, [], []
+        given = np.ascontiguousarray(given.T)
+        for token in given:
+            state, cache = self.step(token, state * (token != END)[:, None])
             kept.append(cache)
-            errors.append(error / error.shape[0] / given.shape[1])
             states.append(state)
         grads = [np.zeros_like(w) for w in self.weights]
-        back = np.zeros_like(state)
-        for (token, before, keep, reset, fresh, past), error, after in zip(kept[::-1], errors[::-1], states[::-1]):
-            grads[2] += after.T @ error
-            grads[3] += error.sum(0)
-            back = back + error @ self.weights[2].T
+        errors = self._output_gradients(np.concatenate(states), wanted.T.ravel(), grads).reshape(*given.shape, n)
+        back, entered = np.zeros_like(state), []
+        for (token, before, keep, reset, fresh, past), error in zip(kept[::-1], errors[::-1]):
+            back = back + error
             d_fresh = back * (1 - keep) * (1 - fresh * fresh)
             d_keep = back * (before - fresh) * keep * (1 - keep)
             d_reset = d_fresh * past * reset * (1 - reset)
-            np.add.at(grads[0], token, np.concatenate([d_keep, d_reset, d_fresh], 1))
+            entered.append(np.concatenate([d_keep, d_reset, d_fresh], 1))
             d_past = np.concatenate([d_keep, d_reset, d_fresh * reset], 1)
             grads[1] += before.T @ d_past
             back = (back * keep + d_past @ self.weights[1].T) * (token != END)[:, None]
+        add_rows(grads[0], given[::-1].ravel(), np.concatenate(entered))
         return grads, state
 
+    def _output_gradients(self, states: np.ndarray, wanted: np.ndarray, grads: list[np.ndarray]) -> np.ndarray:
+        """Add the output weights' gradients to ``grads``; returns those of the states."""
+        error = softmax(states @ self.weights[2] + self.weights[3])
+        error[np.arange(len(wanted)), wanted] -= 1
+        error *= np.float32(1 / len(wanted))
+        grads[2] += states.T @ error
+        grads[3] += error.sum(0)
+        return error @ self.weights[2].T
+
+    def flat(self) -> np.ndarray:
+        """All weights in one array."""
+        return np.concatenate([w.ravel() for w in self.weights])
+
+    def load(self, flat: np.ndarray) -> None:
+        """Take over weights in the form that :meth:`flat` gives."""
+        ends = np.cumsum([w.size for w in self.weights])
+        parts = np.split(flat.astype(np.float32), ends[:-1])
+        self.weights = [part.reshape(w.shape) for part, w in zip(parts, self.weights)]
+
     def score(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Sum of the natural log probabilities of every document's classes.
 

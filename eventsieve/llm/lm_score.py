@@ -7,6 +7,7 @@ network, the second from word counts over all training documents.
 
 from __future__ import annotations
 
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,14 @@ from eventsieve.llm.gru import END, ClassGRU
 from eventsieve.llm.hashing import _BYTE, chunks, constants, mix, word_hashes, word_spans
 from eventsieve.session import stage
 
-# Most training documents whose class sequences the network is fitted on.
-SAMPLE_DOCUMENTS = 2000
+# Parts of the training documents; after each, the tasks' networks are averaged.
+ROUNDS = 4
+# A corpus of fewer tokens is gone through several times, up to MOST_PASSES.
+FEW_TOKENS = 2_000_000
+MOST_PASSES = 4
+# Tokens that a task trains on at once, and weights that are averaged in one row.
+BLOCK_TOKENS = 2_000_000
+ROW_WEIGHTS = 4096
 # Frequent words whose counts every task holds (12 bytes each); others are joined.
 HELD_WORDS = 1 << 18
 # The end, the most frequent words one by one, and groups of words with like endings.
@@ -95,24 +102,83 @@ def _classes(own: dict[int, int], tokens: np.ndarray, group: np.ndarray) -> np.n
 
 
 def _class_rows(own: dict[int, int]):
+    """Class sequences of all documents, dealt over the rounds."""
+
     def run(batches):
+        turn = 0
         for batch in batches:
             for _, tokens, group, rows in _token_groups(batch.column("text")):
-                classes = _classes(own, tokens, group).astype(np.uint8)
+                classes = _classes(own, tokens, group).astype(np.uint16)
+                part = np.repeat((turn + np.arange(len(rows) - 1)) % ROUNDS, np.diff(rows))
+                turn += len(rows) - 1
                 yield pa.RecordBatch.from_pydict({
-                    "classes": pa.array([classes[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])], pa.binary())})
+                    "round": pa.array(range(ROUNDS), pa.int32()),
+                    "classes": pa.array([classes[part == r].tobytes() for r in range(ROUNDS)], pa.binary())})
+
+    return run
+
+
+def _blocks(batches):
+    waiting, size = [], 0
+    for batch in batches:
+        for cell in batch.column("classes"):
+            waiting.append(np.frombuffer(cell.as_buffer(), np.uint16))
+            size += len(waiting[-1])
+            if size >= BLOCK_TOKENS:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting)
+
+
+def _trained_rows(network: ClassGRU, rate: float):
+    def run(batches):
+        trained = deepcopy(network)
+        seen = trained.train(_blocks(batches), rate)
+        if seen:
+            flat = trained.flat()
+            parts = [flat[a : a + ROW_WEIGHTS].tobytes() for a in range(0, len(flat), ROW_WEIGHTS)]
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(range(len(parts)), pa.int32()), "n": pa.array([seen] * len(parts), pa.int64()),
+                "weights": pa.array(parts, pa.binary())})
 
     return run
 
 
-def fit_language_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Count all words of ``docs`` and fit the network on about ``sample`` whole documents.
+def _mean_rows(batches):
+    sums: dict[int, tuple] = {}
+    for batch in batches:
+        for part, n, weights in zip(*(batch.column(c).to_pylist() for c in ("part", "n", "weights"))):
+            total, value = sums.get(part, (0, 0.0))
+            sums[part] = total + n, value + n * np.frombuffer(weights, np.float32).astype(np.float64)
+    if sums:
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(sums, pa.int32()),
+            "weights": pa.array([(v / n).astype(np.float32).tobytes() for n, v in sums.values()], pa.binary())})
 
-    ``docs`` needs ``doc_id``, which only picks the sample, and ``text``.  An
-    empty table gives a model that knows no word.
+
+def train_network(network: ClassGRU, sequences: DataFrame, passes: int = 1) -> None:
+    """Fit ``network`` on all ``sequences`` (``round``, ``classes``), each in the task that reads it.
+
+    In every round all tasks start from the same weights; their results are
+    averaged by the tokens they saw.  Only one set of weights reaches the driver.
     """
-    docs = docs.selectExpr("doc_id", "cast(text as string) text")
-    rows = docs.select("text").mapInArrow(_count_rows, "word long, group int, n long")
+    for step in range(passes * ROUNDS):
+        rate = 0.01 * 0.1 ** (step / (passes * ROUNDS))
+        trained = sequences.where(F.col("round") == step % ROUNDS).mapInArrow(
+            _trained_rows(network, rate), "part int, n long, weights binary")
+        means = trained.repartition("part").mapInArrow(_mean_rows, "part int, weights binary").collect()
+        if means:
+            network.load(np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(means)), np.float32))
+
+
+def fit_language_model(docs: DataFrame) -> LanguageModel:
+    """Count all words of ``docs`` and fit the network on all its documents.
+
+    ``docs`` needs ``text``.  An empty table gives a model that knows no word.
+    """
+    docs = docs.selectExpr("cast(text as string) text")
+    rows = docs.mapInArrow(_count_rows, "word long, group int, n long")
     counts, _ = stage(rows.groupBy("word").agg(F.sum("n").alias("n"), F.first("group").alias("group")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).select("word", "n").toArrow()
@@ -126,24 +192,13 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langu
     for word, count in zip(words.tolist(), n.tolist()):
         if word in own:
             mass[own[word]] += count + 0.5
-    documents = docs.count()
-    luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = docs.where(luck < min(1.0, sample / max(1, documents))).select("text")
-    found = sorted((bytes(r[0]) for r in chosen.mapInArrow(_class_rows(own), "classes binary").collect()),
-                   key=hash_order)
+    sequences, _ = stage(docs.mapInArrow(_class_rows(own), "round int, classes binary"), "sequences")
     network = ClassGRU(len(mass))
-    network.train(np.frombuffer(bytes([END]) + b"".join(found), np.uint8).astype(np.int64))
+    train_network(network, sequences, min(MOST_PASSES, max(1, FEW_TOKENS // max(1, total))))
     order = np.argsort(words)
     return LanguageModel(counts, int(total), int(distinct), words[order], n[order], own, mass, network)
 
 
-def hash_order(data: bytes) -> tuple[int, bytes]:
-    """A key that shuffles byte strings the same way every time."""
-    import zlib
-
-    return zlib.crc32(data), data
-
-
 def _score_rows(words: np.ndarray, counts: np.ndarray, own: dict[int, int], mass: np.ndarray, network: ClassGRU):
     log_mass = np.log10(mass)
 

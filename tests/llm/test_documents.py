@@ -155,6 +155,16 @@ def test_language_model(docs, texts, none):
     assert lm_score.score_documents(docs, lm_score.fit_language_model(none)).count() == docs.count()
 
 
+def test_the_network_is_fitted_on_every_document(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(lm_score, "train_network", lambda network, sequences, passes: given.append(sequences))
+    rows = [(i, prose(i, 12)) for i in range(5000)]
+    model = lm_score.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    parts = [np.frombuffer(r.classes, np.uint16) for r in given[0].collect()]
+    assert sum(map(len, parts)) == model.total == 5000 * 13
+    assert model.network.train(parts) == model.total
+
+
 def test_longest_match_counts():
     pieces = [b"a", b"b", b"c", b"ab", b"abc", b"abcabd", b"bca", b"d", b"dd"]
     counter = token_counts.PieceCounter(pieces)
