@@ -1,9 +1,11 @@
 """Document fingerprints by winnowing, in built-in expressions only.
 
-A text is cut into short tokens, and every run of tokens is hashed.  Of each
-window of consecutive run hashes the smallest is kept, the rightmost of equal
-ones, with its position.  Two texts that share a passage of at least
-``grams + window - 1`` tokens therefore share a fingerprint entry.
+A short word is one token.  A longer one, or a text without spaces, has a token
+starting at every character, so that tokens do not depend on what comes before.
+Every run of tokens is hashed.  Of each window of consecutive run hashes the
+smallest is kept, the rightmost of equal ones, with its position.  Two texts
+that share a passage of at least ``grams + window - 1`` tokens therefore share
+the hash of a fingerprint entry.
 """
 
 from __future__ import annotations
@@ -11,9 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters of a token: words are cut into parts of at most this many, so that
-# texts without spaces have tokens too.
+# Most characters of a token; longer words have a token of this many at every character.
 TOKEN_CHARACTERS = 8
+_CHARACTER = r"[^\x20\x09-\x0D]"
+# The group is the token.  The match moves on by one character while more than a
+# token is left of the word, and else to the word's end.
+_TOKEN = (rf"(?=({_CHARACTER}{{1,{TOKEN_CHARACTERS}}}))"
+          rf"(?:{_CHARACTER}(?={_CHARACTER}{{{TOKEN_CHARACTERS}}})|{_CHARACTER}{{1,{TOKEN_CHARACTERS}}})")
+# Positions start again from 0 after this many bits; hashes are not affected.
 _PLACE_BITS = 24
 
 
@@ -40,12 +47,12 @@ def winnow(text: Column, doublings: int = 1, window_doublings: int = 2) -> Colum
     runs.  A shorter text is hashed as far as it goes.  A null, empty or blank
     text has an empty fingerprint; equal texts have equal ones.
     """
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"([^\x20\x09-\x0D]{{1,{TOKEN_CHARACTERS}}})"), F.lit(1))
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(1))
     hashes = F.transform(tokens, lambda t: F.xxhash64(t))
     for i in range(doublings):
         hashes = _joined(hashes, 1 << i, lambda a, b: F.xxhash64(a, b))
     low = (1 << _PLACE_BITS) - 1
-    placed = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR((F.lit(low) - i).cast("long")))
+    placed = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR((F.lit(low) - i.bitwiseAND(F.lit(low))).cast("long")))
     for i in range(window_doublings):
         placed = _joined(placed, 1 << i, lambda a, b: F.least(a, b))
     return F.array_distinct(placed)

@@ -147,6 +147,18 @@ def test_fingerprints(docs, texts):
     assert len(hashes[0] & hashes[48]) >= len(hashes[0]) - 1  # a longer text with the same beginning
 
 
+def test_fingerprints_of_texts_without_spaces_survive_an_insertion(spark):
+    rng = random.Random(5)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(300))  # made up for the test
+    rows = [(0, text), (1, "x" + text), (2, "abcdefgh ij"), (3, "abcdefghi j")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    hashes = {r[0]: set(r[1]) for r in table.select("doc_id", fingerprints.entry_hashes(fingerprints.winnow(F.col("text")))).collect()}
+    assert len(hashes[0] & hashes[1]) >= len(hashes[0]) - 1
+    tokens = {r[0]: r[1] for r in table.select("doc_id", F.regexp_extract_all("text", F.lit(fingerprints._TOKEN), F.lit(1))).collect()}
+    assert tokens[2] == ["abcdefgh", "ij"] and tokens[3] == ["abcdefgh", "bcdefghi", "j"]
+    assert tokens[0] == [text[i : i + 8] for i in range(293)]
+
+
 def test_language_model(docs, texts, none):
     model = lm_score.fit_language_model(docs)
     rows = {r.doc_id: r for r in lm_score.score_documents(docs, model).collect()}
