@@ -1,4 +1,4 @@
-"""A small gated recurrent network over token classes, in numpy."""
+"""A small gated recurrent network with a class-factored softmax, in numpy."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ import numpy as np
 
 from eventsieve.llm.hashing import constants
 
-END = 0  # the class that closes a document; state starts afresh after it
+END = 0  # the symbol that closes a document; state starts afresh after it
 # States whose output is computed at once when scoring.
-OUTPUT_ROWS = 4096
+OUTPUT_ROWS = 16384
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -21,6 +21,13 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+def log_chance(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Natural log probability of the wanted column in each row of scores, which are overwritten."""
+    scores -= scores.max(1, keepdims=True)
+    given = scores[np.arange(len(wanted)), wanted]
+    return given - np.log(np.exp(scores, out=scores).sum(1))
+
+
 def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """``table[at] += rows``, with the rows of equal places summed."""
     order = np.argsort(at, kind="stable")
@@ -30,23 +37,32 @@ def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
 
 
 class ClassGRU:
-    """Predicts the next token's class from all classes before it in the document."""
+    """Predicts the next symbol from all symbols before it in the document.
+
+    Symbols are numbered class by class.  The chance of a symbol is that of its
+    class times that of the symbol within the class; both depend on the state.
+    """
 
-    def __init__(self, classes: int, width: int = 24, seed: int = 0):
+    def __init__(self, classes: np.ndarray, mass: np.ndarray, width: int = 24, seed: int = 0):
+        """``classes`` and ``mass`` give each symbol's class, in order, and its frequency."""
         def start(*shape):
             raw = constants(int(np.prod(shape)), seed=seed + 60 + len(self.weights))
             return ((raw >> np.uint64(11)) / float(1 << 52) - 1).reshape(shape).astype(np.float32)
 
-        self.width = width
+        self.width, self.classes = width, classes
+        self.starts = np.searchsorted(classes, np.arange(classes[-1] + 2))
+        total = np.add.reduceat(mass, self.starts[:-1])
         self.weights: list[np.ndarray] = []
         scale = float(1 / np.sqrt(width))  # a plain number keeps the weights in single precision
-        self.weights.append(start(classes, 3 * width) * scale)  # input, with bias
+        self.weights.append(start(len(classes), 3 * width) * scale)  # input, with bias
         self.weights.append(start(width, 3 * width) * scale)  # recurrent
-        self.weights.append(start(width, classes) * scale)  # output
-        self.weights.append(np.zeros(classes, np.float32))
+        self.weights.append(start(width, len(total)) * scale)  # classes
+        self.weights.append(np.log(total / total.sum()).astype(np.float32))
+        self.weights.append(np.zeros((len(classes), width), np.float32))  # symbols within their class
+        self.weights.append(np.log(mass / total[classes]).astype(np.float32))
 
     def step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Next state for a batch of input classes; the second value is what training needs."""
+        """Next state for a batch of input symbols; the second value is what training needs."""
         n = self.width
         given, past = self.weights[0][token], state @ self.weights[1]
         gates = 1 / (1 + np.exp(-(given[:, : 2 * n] + past[:, : 2 * n])))
@@ -108,12 +124,30 @@ class ClassGRU:
 
     def _output_gradients(self, states: np.ndarray, wanted: np.ndarray, grads: list[np.ndarray]) -> np.ndarray:
         """Add the output weights' gradients to ``grads``; returns those of the states."""
+        share = np.float32(1 / len(wanted))
         error = softmax(states @ self.weights[2] + self.weights[3])
-        error[np.arange(len(wanted)), wanted] -= 1
-        error *= np.float32(1 / len(wanted))
+        error[np.arange(len(wanted)), self.classes[wanted]] -= 1
+        error *= share
         grads[2] += states.T @ error
         grads[3] += error.sum(0)
-        return error @ self.weights[2].T
+        back = error @ self.weights[2].T
+        for rows, own, symbols, scores in self._within_classes(states, wanted):
+            error = softmax(scores)
+            error[np.arange(len(rows)), wanted[rows] - symbols.start] -= 1
+            error *= share
+            grads[4][symbols] += error.T @ own
+            grads[5][symbols] += error.sum(0)
+            back[rows] += error @ self.weights[4][symbols]
+        return back
+
+    def _within_classes(self, states: np.ndarray, wanted: np.ndarray):
+        """For each class of several symbols: the rows that want one, their states, its symbols and their scores."""
+        order = np.argsort(wanted, kind="stable")
+        edges = np.searchsorted(wanted[order], self.starts)
+        sorted_states = states[order]
+        for c in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.starts) > 1)).tolist():
+            symbols, own = slice(self.starts[c], self.starts[c + 1]), sorted_states[edges[c] : edges[c + 1]]
+            yield order[edges[c] : edges[c + 1]], own, symbols, own @ self.weights[4][symbols].T + self.weights[5][symbols]
 
     def flat(self) -> np.ndarray:
         """All weights in one array."""
@@ -126,7 +160,7 @@ class ClassGRU:
         self.weights = [part.reshape(w.shape) for part, w in zip(parts, self.weights)]
 
     def score(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Sum of the natural log probabilities of every document's classes.
+        """Sum of the natural log probabilities of every document's symbols.
 
         Document ``i`` is ``tokens[at[i]:at[i + 1]]``.  All documents advance
         together, each carrying its state from its first token to its last.
@@ -154,7 +188,7 @@ class ClassGRU:
         return out
 
     def _log_chance_of(self, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        scores = states @ self.weights[2] + self.weights[3]
-        scores -= scores.max(1, keepdims=True)
-        given = scores[np.arange(len(wanted)), wanted]
-        return given - np.log(np.exp(scores, out=scores).sum(1))
+        found = log_chance(states @ self.weights[2] + self.weights[3], self.classes[wanted])
+        for rows, _, symbols, scores in self._within_classes(states, wanted):
+            found[rows] += log_chance(scores, wanted[rows] - symbols.start)
+        return found

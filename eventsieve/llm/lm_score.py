@@ -1,8 +1,9 @@
 """Score whole documents with a recurrent, class-factored language model.
 
-A token's probability is that of its class, given everything before it, times
-that of the word within its class.  The first comes from a gated recurrent
-network, the second from word counts over all training documents.
+A token's probability is that of its class times that of the word within its
+class, both given everything before it in the document.  The network knows the
+``VOCABULARY`` most frequent words.  All other words of a class share one of its
+places, which is dealt among them by their counts over all training documents.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BLOCK_TOKENS = 2_000_000
 ROW_WEIGHTS = 4096
 # Frequent words whose counts every task holds (12 bytes each); others are joined.
 HELD_WORDS = 1 << 18
+# Most frequent words that the network tells apart.
+VOCABULARY = 4096
 # The end, the most frequent words one by one, and groups of words with like endings.
 OWN_CLASSES = 32
 ENDING_CLASSES = 96
@@ -74,46 +77,70 @@ def _count_rows(batches):
             yield pa.RecordBatch.from_pydict({"word": words, "group": group[first].astype(np.int32), "n": n})
 
 
+@dataclass
+class Vocabulary:
+    """The network's symbols, numbered class by class.
+
+    The first symbol of a class of endings stands for its words outside the
+    vocabulary; the end and the most frequent words are classes of their own.
+    """
+
+    words: np.ndarray
+    symbols: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, group: np.ndarray) -> Vocabulary:
+        """Number ``words``, the most frequent first, with the classes of their endings."""
+        group = np.where(np.arange(len(words)) < OWN_CLASSES - 1, np.arange(1, len(words) + 1), group)
+        order = np.lexsort((words, group))
+        words, group = words[order], group[order]
+        own = group < OWN_CLASSES
+        symbols = np.where(own, group, np.arange(len(words)) - own.sum() + group + 1)
+        classes = np.sort(np.concatenate([np.arange(OWN_CLASSES + ENDING_CLASSES), group[~own]]))
+        order = np.argsort(words)
+        return cls(words[order], symbols[order], classes)
+
+    def others(self) -> np.ndarray:
+        """For every symbol, whether it stands for words outside the vocabulary."""
+        return (self.classes >= OWN_CLASSES) & np.r_[True, self.classes[1:] != self.classes[:-1]]
+
+    def find(self, tokens: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Symbol of every token."""
+        rest = np.searchsorted(self.classes, group)
+        if not len(self.words):
+            return rest
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        return np.where(self.words[at] == tokens, self.symbols[at], rest)
+
+
 @dataclass
 class LanguageModel:
-    """Word counts as a table, the most frequent ones as arrays, class masses and the network."""
+    """Word counts as a table, the most frequent ones as arrays, symbols with their masses and the network."""
 
     counts: DataFrame
     total: int
     distinct: int
     words: np.ndarray
     word_counts: np.ndarray
-    own: dict[int, int]
+    vocabulary: Vocabulary
     mass: np.ndarray
     network: ClassGRU
 
-    def classes(self, tokens: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Class of every token: its own if the word has one, else that of its ending."""
-        return _classes(self.own, tokens, group)
-
-
-def _classes(own: dict[int, int], tokens: np.ndarray, group: np.ndarray) -> np.ndarray:
-    words = np.array(sorted(own), np.int64)
-    if not len(words):
-        return group
-    numbers = np.array([own[w] for w in words.tolist()])
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, numbers[at], group)
-
 
-def _class_rows(own: dict[int, int]):
-    """Class sequences of all documents, dealt over the rounds."""
+def _symbol_rows(vocabulary: Vocabulary):
+    """Symbol sequences of all documents, dealt over the rounds."""
 
     def run(batches):
         turn = 0
         for batch in batches:
             for _, tokens, group, rows in _token_groups(batch.column("text")):
-                classes = _classes(own, tokens, group).astype(np.uint16)
+                symbols = vocabulary.find(tokens, group).astype(np.uint16)
                 part = np.repeat((turn + np.arange(len(rows) - 1)) % ROUNDS, np.diff(rows))
                 turn += len(rows) - 1
                 yield pa.RecordBatch.from_pydict({
                     "round": pa.array(range(ROUNDS), pa.int32()),
-                    "classes": pa.array([classes[part == r].tobytes() for r in range(ROUNDS)], pa.binary())})
+                    "symbols": pa.array([symbols[part == r].tobytes() for r in range(ROUNDS)], pa.binary())})
 
     return run
 
@@ -121,7 +148,7 @@ def _class_rows(own: dict[int, int]):
 def _blocks(batches):
     waiting, size = [], 0
     for batch in batches:
-        for cell in batch.column("classes"):
+        for cell in batch.column("symbols"):
             waiting.append(np.frombuffer(cell.as_buffer(), np.uint16))
             size += len(waiting[-1])
             if size >= BLOCK_TOKENS:
@@ -158,7 +185,7 @@ def _mean_rows(batches):
 
 
 def train_network(network: ClassGRU, sequences: DataFrame, passes: int = 1) -> None:
-    """Fit ``network`` on all ``sequences`` (``round``, ``classes``), each in the task that reads it.
+    """Fit ``network`` on all ``sequences`` (``round``, ``symbols``), each in the task that reads it.
 
     In every round all tasks start from the same weights; their results are
     averaged by the tokens they saw.  Only one set of weights reaches the driver.
@@ -181,37 +208,39 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     rows = docs.mapInArrow(_count_rows, "word long, group int, n long")
     counts, _ = stage(rows.groupBy("word").agg(F.sum("n").alias("n"), F.first("group").alias("group")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).select("word", "n").toArrow()
-    words, n = top.column("word").to_numpy(), top.column("n").to_numpy()
-    frequent = [w for w in words[: OWN_CLASSES].tolist() if w != _END_HASH][: OWN_CLASSES - 1]
-    own = {w: i + 1 for i, w in enumerate(frequent)}
-    mass = np.full(OWN_CLASSES + ENDING_CLASSES, 0.5)
-    grouped = counts.where(~F.col("word").isin(frequent)).groupBy("group").agg(F.sum(F.col("n") + 0.5).alias("mass"))
-    for row in grouped.collect():
-        mass[row["group"]] += row["mass"]
-    for word, count in zip(words.tolist(), n.tolist()):
-        if word in own:
-            mass[own[word]] += count + 0.5
-    sequences, _ = stage(docs.mapInArrow(_class_rows(own), "round int, classes binary"), "sequences")
-    network = ClassGRU(len(mass))
+    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).select("word", "n", "group").toArrow()
+    words, n, group = (top.column(c).to_numpy() for c in ("word", "n", "group"))
+    known = np.flatnonzero(words != _END_HASH)[:VOCABULARY]
+    vocabulary = Vocabulary.of(words[known], group[known])
+    mass = np.full(len(vocabulary.classes), 0.5)
+    first = np.searchsorted(vocabulary.classes, np.arange(OWN_CLASSES + ENDING_CLASSES))
+    outside = counts.join(F.broadcast(counts.sparkSession.createDataFrame(
+        [(w,) for w in words[known].tolist()], "word long")), "word", "left_anti")
+    for row in outside.groupBy("group").agg(F.sum(F.col("n") + 0.5).alias("mass")).collect():
+        mass[first[row["group"]]] += row["mass"]
+    mass[vocabulary.find(words[known], group[known])] = n[known] + 0.5
+    sequences, _ = stage(docs.mapInArrow(_symbol_rows(vocabulary), "round int, symbols binary"), "sequences")
+    network = ClassGRU(vocabulary.classes, mass)
     train_network(network, sequences, min(MOST_PASSES, max(1, FEW_TOKENS // max(1, total))))
     order = np.argsort(words)
-    return LanguageModel(counts, int(total), int(distinct), words[order], n[order], own, mass, network)
+    return LanguageModel(counts, int(total), int(distinct), words[order], n[order], vocabulary, mass, network)
 
 
-def _score_rows(words: np.ndarray, counts: np.ndarray, own: dict[int, int], mass: np.ndarray, network: ClassGRU):
-    log_mass = np.log10(mass)
+def _score_rows(words: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary, mass: np.ndarray, network: ClassGRU):
+    log_mass, outside = np.log10(mass), vocabulary.others()
 
     def run(batches):
         number = TaskContext.get().partitionId() << 36
         for batch in batches:
             for row, tokens, group, rows in _token_groups(batch.column("text")):
-                classes, n = _classes(own, tokens, group), len(rows) - 1
+                symbols, n = vocabulary.find(tokens, group), len(rows) - 1
                 place = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
                 held = words[place] == tokens if len(words) else np.zeros(len(tokens), bool)
                 value = np.zeros(len(tokens))
                 value[held] = np.log10(counts[place[held]] + 0.5)
-                chance = network.score(classes, rows) / np.log(10) - np.add.reduceat(log_mass[classes], rows[:-1])
+                # Counts matter only among the words outside the vocabulary; others have theirs taken out again.
+                taken = np.where(outside[symbols], log_mass[symbols], np.where(held, value, np.log10(0.5)))
+                chance = network.score(symbols, rows) / np.log(10) - np.add.reduceat(taken, rows[:-1])
                 others = np.concatenate([[0], np.cumsum(~held)])[rows]
                 yield pa.RecordBatch.from_pydict({
                     "row": pa.array(number + np.arange(n)),
@@ -219,7 +248,7 @@ def _score_rows(words: np.ndarray, counts: np.ndarray, own: dict[int, int], mass
                     "n_tokens": pa.array(np.diff(rows), pa.int64()),
                     "n_held": pa.array(np.add.reduceat(held.astype(np.int64), rows[:-1])),
                     "held_logs": pa.array(np.add.reduceat(value, rows[:-1])),
-                    "class_logs": pa.array(chance),
+                    "network_logs": pa.array(chance),
                     "others": pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(tokens[~held])),
                 })
                 number += n
@@ -238,9 +267,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score``.  Repeated rows are scored each.
     """
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    run = _score_rows(model.words, model.word_counts, model.own, model.mass, model.network)
+    run = _score_rows(model.words, model.word_counts, model.vocabulary, model.mass, model.network)
     scored, _ = stage(texts.mapInArrow(
-        run, "row long, doc_id long, n_tokens long, n_held long, held_logs double, class_logs double, "
+        run, "row long, doc_id long, n_tokens long, n_held long, held_logs double, network_logs double, "
         "others array<long>"), "scored")
     rare = scored.select("row", F.explode("others").alias("word")).join(
         model.counts.select("word", "n"), "word", "left")
@@ -250,7 +279,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     base = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
     return scored.drop("others").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_held") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (logs - F.col("n_tokens") * base).alias("base_score"), (logs + F.col("class_logs")).alias("score"))
+        (logs - F.col("n_tokens") * base).alias("base_score"), (logs + F.col("network_logs")).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.llm import fingerprints, language_id, lm_score, mixing, near_dedup, packing
 from eventsieve.llm import repeated_passages, secret_scan, token_counts, tokenize
+from eventsieve.llm.gru import ClassGRU
 from eventsieve.llm.neighbours import nearest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, n_tokens int"
@@ -172,11 +173,42 @@ def test_the_network_is_fitted_on_every_document(spark, monkeypatch):
     monkeypatch.setattr(lm_score, "train_network", lambda network, sequences, passes: given.append(sequences))
     rows = [(i, prose(i, 12)) for i in range(5000)]
     model = lm_score.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string"))
-    parts = [np.frombuffer(r.classes, np.uint16) for r in given[0].collect()]
+    parts = [np.frombuffer(r.symbols, np.uint16) for r in given[0].collect()]
     assert sum(map(len, parts)) == model.total == 5000 * 13
     assert model.network.train(parts) == model.total
 
 
+def test_words_of_one_class_are_told_apart_by_what_comes_before(spark):
+    rng = random.Random(3)
+    common = [f"{a}{b}" for a in "klmnp" for b in "aeiouyrs"]
+    rows = [(i, " ".join(w for _ in range(30) for w in [*rng.choices(common, k=3), *rng.choice([("ka", "bat"), ("la", "cat")])]))
+            for i in range(400)]
+    model = lm_score.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    pair = spark.createDataFrame([(0, "ka bat ma la cat ma"), (1, "ka cat ma la bat ma")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm_score.score_documents(pair, model).collect()}
+    assert score[0] > score[1] + 0.5
+
+
+def test_network_gradients_and_chances():
+    classes = np.array([0, 1, 2, 2, 2, 3, 3])
+    network = ClassGRU(classes, np.arange(1.0, 8.0), width=4)
+    network.weights = [w.astype(np.float64) + 0.1 * np.cos(np.arange(w.size)).reshape(w.shape) for w in network.weights]
+    ring = np.array([0, 3, 5, 2, 0, 6, 4, 1, 0])
+    given, wanted, state = ring[None, :-1], ring[None, 1:], np.zeros((1, 4))
+    loss = lambda: -network.score(ring[1:], np.array([0, 4, 8])).sum() / 8
+    grads, _ = network._gradients(given, wanted, state)
+    for w, g in zip(network.weights, grads):
+        for at in range(0, w.size, 3):
+            keep = w.flat[at]
+            w.flat[at] = keep + 1e-3
+            up = loss()
+            w.flat[at] = keep - 1e-3
+            assert (up - loss()) / 2e-3 == pytest.approx(g.flat[at], abs=1e-4)
+            w.flat[at] = keep
+    states = np.repeat(np.array([[0.3, -0.2, 0.5, 0.1]]), 7, 0)
+    assert np.exp(network._log_chance_of(states, np.arange(7))).sum() == pytest.approx(1)
+
+
 def test_longest_match_counts():
     pieces = [b"a", b"b", b"c", b"ab", b"abc", b"abcabd", b"bca", b"d", b"dd"]
     counter = token_counts.PieceCounter(pieces)
