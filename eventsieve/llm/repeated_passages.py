@@ -1,11 +1,9 @@
-"""Remove passages that an earlier document has, by refining buckets of suffixes.
+"""Remove passages that an earlier document has, by hashing every 100-byte string.
 
-All suffixes start in buckets by their first 25 bytes.  A bucket is refined by
-the buckets of later offsets: 25 bytes on, which gives buckets of 50 equal
-bytes, and then, with these new buckets, 50 bytes on, which gives 100.  Suffixes
-that are alone in their bucket leave, so only the rest is moved:
+A string's hash is put together from those of its four quarters, each of which
+serves all strings it is part of.  Strings are not sorted or moved one by one:
 
-1. Every 100-byte string contains one smallest 25-byte bucket, its anchor.
+1. Every 100-byte string contains one smallest hash of 25 bytes, its anchor.
    Neighbouring strings with the same anchor form a run.  Anchors that only one
    document has leave first; other runs are compared as a whole between documents.
 2. Strings are compared one by one only where an anchor has several runs, as
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from eventsieve.llm.hashing import chunks, constants, mix
 from eventsieve.session import stage
 
-# Equal bytes that count as a repeat, and those of the first buckets (a quarter).
+# Equal bytes that count as a repeat, and those of an anchor (a quarter).
 PASSAGE = 100
 _FIRST = PASSAGE // 4
 _PLACE_BITS = np.uint64(26)
@@ -36,7 +34,7 @@ def _shift(values: np.ndarray, by: int) -> np.ndarray:
 
 
 def passage_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of the first 25 and of the first 100 bytes of every suffix."""
+    """Hashes of the 25 and of the 100 bytes that start at every place."""
     step = constants(9, seed=92)
     runs = {1: _BYTE[data]}
     for i, n in enumerate((1, 2, 4, 8)):
