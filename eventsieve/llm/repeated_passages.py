@@ -23,6 +23,8 @@ from eventsieve.session import stage
 # Equal bytes that count as a repeat, and those of an anchor (a quarter).
 PASSAGE = 100
 _FIRST = PASSAGE // 4
+# Places within a text start again from 0 after this many bits.  That can only cut
+# a run in two, and anchors with several runs are compared string by string.
 _PLACE_BITS = np.uint64(26)
 _BYTE = constants(256, seed=91)
 
@@ -49,7 +51,8 @@ def _runs(data: np.ndarray, at: np.ndarray):
     """Ids of all passages, and runs with one anchor: first and last place, row, anchor, run id."""
     first, whole = passage_ids(data)
     places = np.arange(len(data), dtype=np.uint64)
-    smallest = (first >> _PLACE_BITS << _PLACE_BITS) | ((np.uint64(1) << _PLACE_BITS) - np.uint64(1) - places)
+    low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
+    smallest = (first & ~low) | (low - (places & low))
     span = PASSAGE - _FIRST + 1
     reach = 1
     while 2 * reach <= span:

@@ -96,6 +96,16 @@ def test_repeated_passages_equal_brute_force(docs, texts, none):
     assert repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_anchors_in_texts_with_more_places_than_bits(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_PLACE_BITS", np.uint64(10))
+    data = np.frombuffer(prose(11, 2000).encode(), np.uint8)
+
+    def anchors(part):
+        return set(repeated_passages._runs(part, np.array([0, len(part)]))[4].tolist())
+
+    assert len(anchors(data[5000:7000])) > 20 and anchors(data[5000:7000]) <= anchors(data)
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark, docs, none):
     rows = [(i, "w " * (1 + i * 7 % 40), f"s{i % 4}") for i in range(2000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
