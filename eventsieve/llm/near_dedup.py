@@ -23,6 +23,8 @@ from eventsieve.session import stage
 # many documents and shingles each.
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
+# Most pairs exactly at the threshold that may share no table key, as a share.
+MISSED = 0.0004
 _SLAB = 2048
 
 
@@ -127,7 +129,15 @@ def _links(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, tuples: int = 9,
+def tuples_for(percent: int, hashes: int) -> int:
+    """Fewest values a collection needs so that a pair at the threshold is missed in at most ``MISSED``."""
+    tuples, share = 1, (percent / 100) ** hashes
+    while 1 - (1 - (1 - share) ** tuples) ** 2 > MISSED:
+        tuples += 1
+    return tuples
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, tuples: int | None = None,
                     hashes: int = 3) -> DataFrame:
     """Give every document the component of near-duplicates it belongs to.
 
@@ -145,8 +155,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, tuples:
     result.
 
     Two documents at the threshold share a table key with probability
-    ``(1 - (1 - J**hashes)**tuples)**2``: 0.9996 by default at J = 0.85, more
-    above it.
+    ``(1 - (1 - J**hashes)**tuples)**2``, and more above it.  By default there
+    are as many ``tuples`` as make it 0.9996: 9 at J = 0.85, 12 at 0.8.
 
     Equal sets are represented once.  Documents that share keys, directly or
     in a chain, form a candidate group.  Groups are cut into blocks of bounded
@@ -154,6 +164,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, tuples:
     spanning tree of the links it finds, so a very large group is spread over
     many tasks and never expanded into pairs of rows.
     """
+    tuples = tuples or tuples_for(percent, hashes)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed, _ = stage(docs.mapInArrow(
         _signatures(width, tuples, hashes),

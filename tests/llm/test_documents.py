@@ -73,6 +73,17 @@ def test_near_duplicates_equal_brute_force(docs, texts, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_lower_thresholds_have_more_table_keys(spark, monkeypatch):
+    used = []
+    signatures = near_dedup._signatures
+    monkeypatch.setattr(near_dedup, "_signatures", lambda width, tuples, hashes: used.append(tuples) or signatures(width, tuples, hashes))
+    table = spark.createDataFrame([(0, prose(1, 20))], "doc_id long, text string")
+    for percent in (85, 80):
+        near_dedup.near_duplicates(table, percent=percent)
+        assert (1 - (1 - (percent / 100) ** 3) ** used[-1]) ** 2 >= 0.9996
+    assert used == [9, 12]
+
+
 def test_a_group_over_many_blocks_keeps_its_links(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 7)
     base = prose(9, 150)
