@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Tables that `stage` returned in this process, with the folders made for them.
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,17 +41,31 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/eventsieve/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df, name: str = "stage"):
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     """Write ``df`` once to a new folder under the checkpoint root and read it back.
 
     Cuts the lineage, so later jobs read the written files instead of
     recomputing ``df``, and gives the planner the table's real size.
-    Returns ``(table, bytes_on_disk)``.
+    Returns ``(table, bytes_on_disk)``.  The folder stays until the caller
+    hands the table to :func:`discard`.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    size = int(fs.getContentSummary(jpath).getLength())
-    return spark.read.parquet(path), size
+    fs, jpath = _file_system(spark, path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _staged[table] = path
+    return table, int(fs.getContentSummary(jpath).getLength())
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders behind tables from :func:`stage` that nothing will read again."""
+    for table in tables:
+        path = _staged.pop(table)
+        fs, jpath = _file_system(table.sparkSession, path)
+        fs.delete(jpath, True)
