@@ -34,6 +34,8 @@ _JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuote
 # A date and time of day, with an optional fraction and an optional offset or Z.
 _DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# White space that may stand around a JSON value.
+_JSON_SPACE = " \t\r\n"
 _NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
 _STRING = r'"(?:[^"\\]|\\.)*+"'
 # Words that the parser takes for numbers but that are not JSON outside a string.
@@ -71,7 +73,8 @@ def decode(
     is not kept unless asked for under another name, since the reading has a
     field of that name too.
     """
-    text = F.trim(F.col(value).cast("string"))
+    text = F.col(value).cast("string")
+    text = F.when(text.startswith("{") & text.endswith("}"), text).otherwise(F.trim(text, F.lit(_JSON_SPACE)))
     # As the only element of an array, a value with anything after its object is malformed.
     framed = F.when(text.startswith("{") & text.endswith("}") & ~_bare_words(text), F.concat(F.lit("["), text, F.lit("]")))
     times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
@@ -86,7 +89,9 @@ def decode(
     for f in schema.fields:
         c = F.col(f.name)
         if f.name in times:
-            c = _time(c, F.col("_text").rlike(rf'"{f.name}"\s*:\s*"[^"]*"'))
+            # As a double, only an unquoted number is read.  Few times are numbers, and only those are read again.
+            number = F.from_json("_text", T.StructType([T.StructField(f.name, T.DoubleType())]), _JSON_READ_OPTIONS)
+            c = _time(c, number[f.name].isNull())
         elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             c = _finite(c)
         fields.append(c.alias(f.name))

@@ -43,6 +43,19 @@ def test_times_and_infinities(utc):
     assert decode(told).first().sensor_id == 4
 
 
+def test_space_around_and_fields_within_other_fields(utc):
+    texts = ['{"sensor_id":1,"timestamp":10}' + end for end in ("\n", "\r\n", " \t")] + [
+        '\t{"sensor_id":1,"timestamp":10}', '{"meta":{"timestamp":"x"},"sensor_id":1,"timestamp":10}',
+        '{"note":"\\"timestamp\\":\\"x\\"","sensor_id":1,"timestamp":1e1}']
+    rows = decode(utc.createDataFrame([(t,) for t in texts], "value string"))
+    assert [(r.sensor_id, r.us) for r in rows.select("sensor_id", F.unix_micros("timestamp").alias("us")).collect()] == [
+        (1, 10_000_000)] * len(texts)
+    quoted = ['{"meta":{"timestamp":10},"sensor_id":1,"timestamp":"10"}', '{"meta":{"timestamp":10},"sensor_id":1}',
+              '\u00a0{"sensor_id":1}']
+    rows = decode(utc.createDataFrame([(t,) for t in quoted], "value string")).collect()
+    assert [(r.sensor_id, r.timestamp) for r in rows] == [(1, None), (1, None), (None, None)]
+
+
 def test_failing_on_incomplete_readings_survives_pruning(spark):
     df = decode(spark.createDataFrame([('{"sensor_id":1,"temperature":2.0}',)], "value string"))
     for use in (lambda d: d.count(), lambda d: d.select("sensor_id").collect()):
