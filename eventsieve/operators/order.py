@@ -2,9 +2,9 @@
 
 The streaming job emits a key's forwarded rows batch by batch, each batch in
 ascending event time.  :func:`emit_order` numbers them that way as
-``emit_rank`` (from 1).  Keys are not ordered against each other.  The rank
-is computed with a blocked count (rows in earlier blocks plus a row number
-inside the block), so a hot key never lands in a single task.
+``emit_rank`` (from 1).  Keys are not ordered against each other.  The rank is
+a count over blocks of bounded size (see :mod:`eventsieve.operators.scan`), so
+a hot key never lands in a single task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.functions.timecols import to_micros
-from eventsieve.operators.scan import position
+from eventsieve.operators.scan import DEFAULT_ROWS_PER_BLOCK, position
 
 
 def emit_order(
@@ -24,15 +24,16 @@ def emit_order(
     ts: str = "event_ts",
     batch: str = "batch_id",
     out: str = "emit_rank",
-    block_micros: int = 1_000_000,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``out``: 1-based position among the key's rows by ``(batch, ts)``.
 
-    ``df`` holds forwarded rows, whose times are distinct per key and batch,
-    so a block of ``block_micros`` microseconds of event time holds at most
-    that many rows of one key: a bound that needs no pass over the data.
+    ``df`` holds forwarded rows, whose times are distinct per key and batch.
+    It is read several times, so it should be a written table or cheap.
     """
     keys = [key] if isinstance(key, str) else list(key)
     micros = to_micros(F.col(ts), df.schema[ts].dataType)
-    ts_block = F.floor(micros / F.lit(block_micros)).cast("long")
-    return position(df, keys, [F.col(batch), F.col(ts)], [F.col(batch), ts_block], out)
+    first, low, high = df.agg(F.min(batch), F.min(micros), F.max(micros)).first()
+    # The batch, and as its fraction the place between the earliest and the latest time.
+    number = (F.col(batch) - F.lit(first or 0)) + (micros - F.lit(low or 0)) / F.lit(float((high or 0) - (low or 0) + 1))
+    return position(df, keys, [F.col(batch), F.col(ts)], number, out, rows_per_block)

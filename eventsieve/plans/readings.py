@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventsieve import operators as ops
 from eventsieve.functions.messages import encode
-from eventsieve.session import work_dir
+from eventsieve.session import stage, work_dir
 from eventsieve.sources.tables import read_table
 
 READINGS = "sensor_readings"
@@ -180,8 +180,8 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emit_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of each forwarded reading in its sensor's output."""
-    kept = ops.dedup_monotonic(_readings(spark, data_dir))
-    return ops.emit_order(kept).select("seq", "emit_rank")
+    kept = ops.dedup_monotonic(_readings(spark, data_dir)).select("seq", "sensor_id", "batch_id", "event_ts")
+    return ops.emit_order(stage(kept, "forwarded")[0]).select("seq", "emit_rank")
 
 
 def dedup_from_prior_marks(spark: SparkSession, data_dir: str) -> DataFrame:

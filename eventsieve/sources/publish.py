@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.functions.messages import encode
-from eventsieve.operators.scan import DEFAULT_ROWS_PER_BLOCK, block_of, position
+from eventsieve.operators.scan import DEFAULT_ROWS_PER_BLOCK, position
 
 
 def to_messages(
@@ -42,8 +42,7 @@ def to_messages(
     part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64(F.col(order)), F.lit(partitions))) \
         .otherwise(F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))).cast("int")
     enc = enc.withColumn("partition", part)
-    numbered = position(enc, ["partition"], [F.col(order)],
-                        [block_of(enc, order, rows_per_block)], "_position")
+    numbered = position(enc, ["partition"], [F.col(order)], order, "_position", rows_per_block)
     return numbered.select(
         "key", "value", "partition", (F.col("_position") - 1).cast("long").alias("offset")
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventsieve.operators import block_of, position, prefix_max
+from eventsieve.operators import block_of, emit_order, position, prefix_max, scan
 
 
 def brute_prefix(rows, inclusive):
@@ -56,10 +57,46 @@ def test_position_matches_row_number(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([1, 1, 1, 2, 3]), b, t) for b in range(6) for t in rnd.sample(range(1000), 30)]
     df = spark.createDataFrame(rows, "k int, b int, t long")
-    d = df.withColumn("_t", F.col("t"))
-    got = position(d, ["k"], [F.col("b"), F.col("t")], [F.col("b"), block_of(d, "_t", 20)], "pos")
+    got = position(df, ["k"], [F.col("b"), F.col("t")], F.col("b") * 1000 + F.col("t"), "pos", rows_per_block=20)
     for k in (1, 2, 3):
         ordered = sorted((b, t) for kk, b, t in rows if kk == k)
         want = {bt: i + 1 for i, bt in enumerate(ordered)}
         for r in got.where(F.col("k") == k).collect():
             assert r.pos == want[(r.b, r.t)]
+
+
+@pytest.fixture()
+def window_sizes(monkeypatch):
+    """Record the rows of the largest group of every window that a scan builds."""
+    sizes, real = [], scan.Window.partitionBy
+
+    class Watched(scan.Window):
+        @staticmethod
+        def partitionBy(*cols):
+            sizes.append(cols)
+            return real(*cols)
+
+    monkeypatch.setattr(scan, "Window", Watched)
+    return sizes
+
+
+def test_no_window_holds_a_dominant_key(spark, monkeypatch, window_sizes):
+    """One sensor sends nine of ten readings, in few batches; one reading has a far-off order and time."""
+    monkeypatch.setattr(scan, "FAN_OUT", 5)
+    rows = [(i if i else 10**15, i // 500, 1 if i % 10 else 2, i * 1000 if i != 7 else 10**15) for i in range(2000)]
+    df = spark.createDataFrame(rows, "seq long, batch_id int, sensor_id int, us long").withColumn(
+        "event_ts", F.timestamp_micros("us"))
+    ranked = emit_order(df, rows_per_block=20)
+    for key in (1, 2):
+        got = [r.us for r in ranked.where(F.col("sensor_id") == key).orderBy("emit_rank").collect()]
+        assert got == [us for _, _, k, us in sorted(rows, key=lambda r: (r[1], r[3])) if k == key]
+    # Rows are windowed by sensor and block; 100 blocks are added up in groups of 5, three levels deep.
+    assert sorted(window_sizes) == sorted([
+        ("sensor_id", "_scan_block"), ("sensor_id", "_scan_group"), ("sensor_id", "_scan_group"), ("sensor_id",)])
+    for order in ("seq", "us"):  # the one far-off value takes no other rows along
+        block, blocks = block_of(df, order, rows_per_block=20)
+        most = df.groupBy(block.alias("b")).count().agg(F.max("count")).first()[0]
+        assert blocks >= 90 and most <= 40
+    top = prefix_max(df, ["sensor_id"], "seq", "us", "m", inclusive=True, rows_per_block=20)
+    want = brute_prefix([(k, s, us) for s, _, k, us in rows], True)
+    assert {r.seq: r.m for r in top.collect()} == {rows[i][0]: m for i, m in want.items()}
