@@ -41,11 +41,35 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/eventsieve/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small text file in place at once, complete or not at all; False if ``path`` is taken."""
+    fs, target = file_system(spark, path)
+    _, draft = file_system(spark, f"{target.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    fs, jpath = file_system(spark, path)
+    source = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     """Write ``df`` once to a new folder under the checkpoint root and read it back.
 
@@ -57,7 +81,7 @@ def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
-    fs, jpath = _file_system(spark, path)
+    fs, jpath = file_system(spark, path)
     table = spark.read.schema(df.schema).parquet(path)
     _staged[table] = path
     return table, int(fs.getContentSummary(jpath).getLength())
@@ -67,5 +91,5 @@ def discard(*tables: DataFrame) -> None:
     """Delete the folders behind tables from :func:`stage` that nothing will read again."""
     for table in tables:
         path = _staged.pop(table)
-        fs, jpath = _file_system(table.sparkSession, path)
+        fs, jpath = file_system(table.sparkSession, path)
         fs.delete(jpath, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventsieve import operators as ops
@@ -31,6 +32,43 @@ def test_upsert_never_lowers_and_is_idempotent(spark, scratch):
     assert after[1] > after[3] and after[2] == after[3]
 
 
+def test_upsert_cut_off_anywhere_leaves_all_marks(spark, scratch, monkeypatch):
+    """Stop an upsert before and after each of its steps: readers see the old marks or the new ones, never fewer."""
+    stored = spark.createDataFrame([(i, T) for i in range(20)], "sensor_id long, mark timestamp")
+    new = spark.createDataFrame([(i, T + dt.timedelta(hours=1)) for i in range(5, 25)], "sensor_id long, mark timestamp")
+    table = ops.MarksTable(spark, f"{scratch}/marks", buckets=4).create(stored)
+    old = marks_of(table)
+    want = old | {r.sensor_id: r.mark for r in new.collect()}
+    for step in ("_write", "_switch"):
+        for after in (False, True):
+            real = getattr(ops.MarksTable, step)
+
+            def cut(self, *args):
+                if after:
+                    real(self, *args)
+                raise KeyboardInterrupt
+
+            monkeypatch.setattr(ops.MarksTable, step, cut)
+            with pytest.raises(KeyboardInterrupt):
+                ops.MarksTable(spark, f"{scratch}/marks", buckets=4).upsert(new)
+            monkeypatch.undo()
+            assert marks_of(table) == (want if (step, after) == ("_switch", True) else old)
+    for _ in range(3):
+        table.upsert(new)
+        assert marks_of(table) == want
+    with pytest.raises(FileExistsError):
+        table.create()
+
+
+def test_only_one_of_two_upserts_at_once_takes_effect(spark, scratch):
+    table = ops.MarksTable(spark, f"{scratch}/marks").create()
+    number, folders = table._version()
+    table.upsert(spark.createDataFrame([(1, T)], "sensor_id long, mark timestamp"))
+    with pytest.raises(RuntimeError, match="again"):
+        table._switch(number + 1, folders)
+    assert list(marks_of(table)) == [1]
+
+
 def test_process_batch_forwards_and_advances(spark, scratch):
     schema = "seq long, batch_id int, sensor_id int, temperature double, humidity double, event_ts timestamp"
     rows = [(1, 5, 1, 1.0, 1.0, T), (2, 5, 1, 2.0, 1.0, T), (3, 5, 2, 3.0, 1.0, T),
