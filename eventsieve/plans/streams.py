@@ -31,9 +31,9 @@ from eventsieve.streaming.job import (
     BOUNDED_TRIGGER,
     quarantine_stream,
     run_bounded,
-    start_live_job,
     start_to_folder,
 )
+from eventsieve.streaming.live import start_live_job
 
 WINDOW = "_window"
 # Landed batches that one trigger carries: a day of two-minute batches in ten triggers.
@@ -177,12 +177,11 @@ NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 
 def _run_live(messages: DataFrame, root: str) -> None:
     """One call of the live job over what has landed, until both outputs have it."""
-    queries = start_live_job(messages, root, trigger=BOUNDED_TRIGGER, batch=WINDOW)
-    for query in queries:
-        query.awaitTermination()
-    for query in queries:
-        if query.exception() is not None:
-            raise query.exception()
+    query = start_live_job(messages.sparkSession, messages, f"{root}/forwarded", f"{root}/quarantine", f"{root}/checkpoint",
+                           trigger=None, batch=WINDOW)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def sensor_dedup_live(
@@ -191,26 +190,23 @@ def sensor_dedup_live(
     """The live job started by its one call: what both of its outputs hold once the log is read."""
     run = _Run(spark, "sensor-dedup-live")
     _run_live(_messages_landed(spark, data_dir, run, batches_per_trigger), run.root)
-    parts = [spark.read.parquet(f"{run.root}/{name}").select(F.lit(name).alias("output"), F.col("key").cast("string"), "value")
-             for name in ("forwarded", "quarantine")]
+    parts = [spark.read.parquet(f"{run.root}/{name}").select(
+        F.lit(name).alias("output"), F.col("key").cast("string"), F.col("value").cast("string"))
+        for name in ("forwarded", "quarantine")]
     return parts[0].unionByName(parts[1])
 
 
 def stream_dedup_messages_quarantine(
     spark: SparkSession, data_dir: str, stop_before: dt.datetime = NOON, batches_per_trigger: int = BATCHES_PER_TRIGGER
 ) -> DataFrame:
-    """The live job's quarantine after a stop at ``stop_before`` and a second, equal call.
-
-    ``value`` holds the message's own bytes: casting them to text and back changes none.
-    """
+    """The live job's quarantine after a stop at ``stop_before`` and a second, equal call."""
     run = _Run(spark, "sensor-dedup-quarantine")
     log = read_log(spark, table_path(data_dir, MESSAGES)).withColumn(WINDOW, arrival_batch())
     early = F.col("timestamp") < F.lit(stop_before)
     _run_live(_messages_landed(spark, data_dir, run, batches_per_trigger, early), run.root)
     land_batches(log.where(~early), run.landing, WINDOW)
     _run_live(stream_landed(spark, run.landing, log.schema, WINDOW, batches_per_trigger), run.root)
-    return spark.read.parquet(f"{run.root}/quarantine").select(
-        "topic", "partition", "offset", F.col("value").cast("binary").alias("value"), "missing")
+    return spark.read.parquet(f"{run.root}/quarantine").select("topic", "partition", "offset", "value", "missing")
 
 
 def sensor_dedup_lost_checkpoint(

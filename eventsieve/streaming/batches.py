@@ -9,7 +9,8 @@ written.  The next round reads only the latest marks, so state stays one row
 per key, and nothing ever holds a whole key in one task.
 
 A round that is re-run after a failure has the same id and the same input and
-replaces its own folders: the output is exactly once.  The same rounds also
+replaces its own folders: the output is exactly once.  Marks that a run wrote
+are removed by that run once outdated; the last two of a stopped run stay.  The same rounds also
 drive a stored table replayed batch by batch
 (:class:`eventsieve.plans.rounds.Replay`).
 """
@@ -56,10 +57,7 @@ class MarkedRounds:
         return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
     def last_finished(self, before: int | None = None) -> int | None:
-        """The latest committed round (earlier than ``before``), or None.
-
-        Outdated marks are removed, so the listing does not grow with uptime.
-        """
+        """The latest committed round (earlier than ``before``), or None."""
         fs, p = self._fs(f"{self.root}/marks")
         if not fs.exists(p):
             return None
@@ -79,15 +77,16 @@ class MarkedRounds:
         return self.spark.read.schema(schema).parquet(f"{self.root}/marks/round={round_id}")
 
     # -- one round ------------------------------------------------------
-    def run_round(self, rows: DataFrame, round_id: int, previous: int | None) -> None:
-        """Forward ``rows`` against the marks after ``previous``; write round ``round_id``."""
+    def run_round(self, rows: DataFrame, round_id: int, previous: int | None) -> DataFrame:
+        """Forward ``rows`` against the marks after ``previous``; returns round ``round_id`` as written."""
         if self._schema is None:
             self._schema = rows.schema
         stored = self.marks_after(previous)
         path = f"{self.root}/rows/round={round_id}"
         dedup_monotonic(rows, self.key, self.ts, self.order, batch=self.batch,
                         initial_marks=stored).write.mode("overwrite").parquet(path)
-        reached = self.spark.read.schema(self._schema).parquet(path).select(self.key, F.col(self.ts).alias("mark"))
+        written = self.spark.read.schema(self._schema).parquet(path)
+        reached = written.select(self.key, F.col(self.ts).alias("mark"))
         stored.unionByName(reached).groupBy(self.key).agg(F.max("mark").alias("mark")).write.mode(
             "overwrite").parquet(f"{self.root}/marks/round={round_id}")
         # The marks before this round stay for a re-run of it.
@@ -96,6 +95,7 @@ class MarkedRounds:
             fs.delete(p, True)
             self._own_marks.remove(old)
         self._own_marks.append(round_id)
+        return written
 
     # -- as a stream sink ----------------------------------------------
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

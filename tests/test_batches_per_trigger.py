@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from eventsieve import operators as ops
 from eventsieve.plans import rounds, streams
 from eventsieve.streaming.batches import MarkedRounds
-from eventsieve.streaming.job import start_live_job
-from eventsieve.sources.log import stream_log
+from eventsieve.streaming.live import start_live_job
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +56,9 @@ def test_live_job_continues_after_a_stop(spark, sf001, scratch):
     counts = []
     for part in parts:
         part.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
-        for query in start_live_job(stream_log(spark, f"{scratch}/log"), scratch, trigger={"availableNow": True}):
-            query.awaitTermination()
-            assert query.exception() is None
+        query = start_live_job(spark, *[f"{scratch}/{n}" for n in ("log", "forwarded", "quarantine", "checkpoint")], trigger=None)
+        query.awaitTermination()
+        assert query.exception() is None
         counts.append([spark.read.parquet(f"{scratch}/{n}").count() for n in ("forwarded", "quarantine")])
     assert counts[0][0] < counts[1][0]
     missing = decode_missing(log)
