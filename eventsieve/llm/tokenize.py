@@ -9,7 +9,7 @@ and mark word ends, such as ``word_bpe_49k.json``.
 from __future__ import annotations
 
 import json
-import os
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -17,62 +17,61 @@ from pyspark.sql import DataFrame
 
 from eventsieve.llm.hashing import chunks
 
-# Words whose ids a worker remembers before it starts afresh (about 100 MB).
-CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 2000
-_END = "</w>"
+# Words whose ids a worker remembers before it starts afresh (about 200 MB).
+CACHED_WORDS = 1_000_000
 _tables: dict[str, WordIds] = {}
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes stand for themselves, the others for the letters from 256 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 class WordIds(dict):
-    """Maps a word's UTF-8 bytes to its ids as little-endian unsigned 32-bit integers."""
+    """Maps a word's UTF-8 bytes to its ids as little-endian unsigned 32-bit integers.
+
+    Unknown words are encoded when they are first looked up.  The runs of
+    letters, digits or other signs that words consist of are kept too, as text.
+    """
 
     def __init__(self, path: str):
         import regex
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_file(path)
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = normalizers.Lowercase()
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.tokenize = self.full.model.tokenize
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.special = [t["content"].encode() for t in spec["added_tokens"]]
+        self.special = regex.compile(b"|".join(regex.escape(t["content"].encode()) for t in spec["added_tokens"]))
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.ends = np.zeros(self.full.get_vocab_size(), bool)
-        self.ends[[i for t, i in self.full.get_vocab().items() if t.endswith(_END)]] = True
-
-    def _encode_runs(self, runs: list[str]) -> dict[str, bytes]:
-        """Ids of strings that the tokenizer does not split any further."""
-        out = {}
-        for k in range(0, len(runs), _WORDS_PER_CALL):
-            part = runs[k : k + _WORDS_PER_CALL]
-            ids = np.array(self.letters.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) != len(part):
-                raise ValueError("the tokenizer does not end each word with an end-of-word piece")
-            out.update(zip(part, (ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends))))
-        return out
-
-    def learn(self, words: set[bytes]) -> None:
-        """Add the ids of ``words``."""
-        if len(self) + len(words) > CACHED_WORDS:
+        self.letters = byte_letters()
+
+    def _encode_run(self, run: str) -> bytes:
+        if not (run.isascii() and run.isprintable()):
+            run = run.encode().decode("latin-1").translate(self.letters)
+        found = [t.id for t in self.tokenize(run)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.special.search(word):
+            found = self.full.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(found)}I", *found)
+        # Letters below U+0300 are in composed form already.
+        text = text.lower() if text.isascii() or max(text) < "\u0300" else self.full.normalizer.normalize_str(text)
+        return self._encode_run(text) if text.isalpha() else b"".join([self[r] for r in self.split.findall(text)])
+
+    def __missing__(self, key: bytes | str) -> bytes:
+        ids = self._encode_word(key) if isinstance(key, bytes) else self._encode_run(key)
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        runs = {}
-        for word in words:
-            if any(s in word for s in self.special):
-                self[word] = np.array(self.full.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-                continue
-            text = word.decode()
-            if not text.isascii():
-                text = self.full.normalizer.normalize_str(text)
-            text = text.lower() if text.isascii() else text
-            runs[word] = [text] if text.isalpha() else self.split.findall(text)
-        ids = self._encode_runs(list({r for parts in runs.values() for r in parts}))
-        for word, parts in runs.items():
-            self[word] = b"".join([ids[p] for p in parts])
+        self[key] = ids
+        return ids
 
 
 def word_ids(path: str) -> WordIds:
@@ -92,15 +91,9 @@ def _pieces(path: str, length: int, end_id: int):
             ids = batch.column("doc_id")
             for row, data, at in chunks(batch.column("text")):
                 raw = data.tobytes()
-                words = [raw[a:b].split() for a, b in zip(at[:-1], at[1:])]
-                new = {w for doc in words for w in doc}.difference(table)
-                if new:
-                    if len(table) + len(new) > CACHED_WORDS:
-                        new = {w for doc in words for w in doc}
-                    table.learn(new)
                 owner, start, pieces = [], [], []
-                for k, doc in enumerate(words):
-                    encoded = b"".join([table[w] for w in doc]) + end
+                for k, (first, last) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+                    encoded = b"".join([table[w] for w in raw[first:last].split()]) + end
                     for a in range(0, len(encoded), step):
                         owner.append(k + row)
                         start.append(a // 4)
