@@ -1,13 +1,19 @@
-"""Remove passages that an earlier document has, by hashing every 100-byte string.
+"""Remove passages that an earlier document has, by refining buckets of 100-byte strings.
 
-A string's hash is put together from those of its four quarters, each of which
-serves all strings it is part of.  Strings are not sorted or moved one by one:
+Strings start in coarse buckets, and only buckets whose strings differ are cut
+into finer ones, in three steps:
 
 1. Every 100-byte string contains one smallest hash of 25 bytes, its anchor.
-   Neighbouring strings with the same anchor form a run.  Anchors that only one
-   document has leave first; other runs are compared as a whole between documents.
-2. Strings are compared one by one only where an anchor has several runs, as
-   at the edges of a repeated passage.
+   Neighbouring strings with the same anchor form a run, whose bucket is the
+   anchor.
+2. Where a bucket has several runs, as at the edges of a repeated passage, their
+   strings are dealt by where the anchor lies in them.  Up to eight neighbours form
+   a group, whose bucket is the 93 bytes that all of them contain.  Its number
+   comes from those of the 50 bytes at two later places.
+3. Where such a bucket has several groups, their strings are compared one by one.
+
+In each step, the documents that have a run, group or string after another one
+lose it, and only the first one's goes on to the next step.
 """
 
 from __future__ import annotations
@@ -18,15 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.llm.hashing import chunks, constants, mix
-from eventsieve.session import stage
+from eventsieve.session import discard, stage
 
 # Equal bytes that count as a repeat, and those of an anchor (a quarter).
 PASSAGE = 100
 _FIRST = PASSAGE // 4
+# Neighbouring strings in a group.
+_GROUP = 8
 # Places within a text start again from 0 after this many bits.  That can only cut
-# a run in two, and anchors with several runs are compared string by string.
+# a run in two, and buckets with several runs are refined.
 _PLACE_BITS = np.uint64(26)
+_LOW = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 _BYTE = constants(256, seed=91)
+_PARTS = "doc_id long, bucket long, part long"
 
 
 def _shift(values: np.ndarray, by: int) -> np.ndarray:
@@ -35,8 +45,8 @@ def _shift(values: np.ndarray, by: int) -> np.ndarray:
     return out
 
 
-def passage_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the 25 and of the 100 bytes that start at every place."""
+def passage_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the 25, the 50 and the 100 bytes that start at every place."""
     step = constants(9, seed=92)
     runs = {1: _BYTE[data]}
     for i, n in enumerate((1, 2, 4, 8)):
@@ -44,82 +54,119 @@ def passage_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = runs[16] + _shift(runs[8], 16) * step[7] + _shift(runs[1], 24) * step[8]  # 16 + 8 + 1 bytes
     first = mix(first)
     half = mix(first * step[1] + _shift(first, _FIRST))
-    return first, mix(half * step[2] + _shift(half, 2 * _FIRST))
-
-
-def _runs(data: np.ndarray, at: np.ndarray):
-    """Ids of all passages, and runs with one anchor: first and last place, row, anchor, run id."""
-    first, whole = passage_ids(data)
-    places = np.arange(len(data), dtype=np.uint64)
-    low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
-    smallest = (first & ~low) | (low - (places & low))
-    span = PASSAGE - _FIRST + 1
-    reach = 1
-    while 2 * reach <= span:
-        smallest = np.minimum(smallest, _shift(smallest, reach))
-        reach *= 2
-    smallest = np.minimum(smallest, _shift(smallest, span - reach))
-    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    good = np.flatnonzero(places.astype(np.int64) + PASSAGE <= at[1:][row])
-    if not len(good):
-        return whole, *[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2
-    owner, own_row = smallest[good], row[good]
-    starts = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (own_row[1:] != own_row[:-1])])
-    ends = np.r_[starts[1:], len(good)]
-    content = mix(np.add.reduceat(whole[good], starts) + (ends - starts).astype(np.uint64))
-    return whole, good[starts], good[ends - 1] + 1, own_row[starts], owner[starts] >> _PLACE_BITS, content
+    return first, half, mix(half * step[2] + _shift(half, 2 * _FIRST))
+
+
+class _Strings:
+    """The 100-byte strings of a few texts, in runs with one anchor."""
+
+    def __init__(self, data: np.ndarray, at: np.ndarray):
+        first, self.half, self.whole = passage_ids(data)
+        places = np.arange(len(data), dtype=np.uint64)
+        smallest = (first & ~_LOW) | (_LOW - (places & _LOW))
+        span = PASSAGE - _FIRST + 1
+        reach = 1
+        while 2 * reach <= span:
+            smallest = np.minimum(smallest, _shift(smallest, reach))
+            reach *= 2
+        smallest = np.minimum(smallest, _shift(smallest, span - reach))
+        row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+        good = np.flatnonzero(places.astype(np.int64) + PASSAGE <= at[1:][row])
+        owner, own_row = smallest[good], row[good]
+        new = np.flatnonzero((owner[1:] != owner[:-1]) | (own_row[1:] != own_row[:-1])) + 1
+        starts = np.concatenate([[0], new])[: len(good)].astype(np.int64)
+        # First and last string of every run, its text, its anchor and where in the first string that lies.
+        self.first, self.last = good[starts], good[np.append(starts[1:], len(good))[: len(starts)] - 1] + 1
+        self.row, self.anchor = own_row[starts], (owner[starts] >> _PLACE_BITS).view(np.int64)
+        self.within = ((_LOW - (owner[starts] & _LOW) - self.first.astype(np.uint64)) & _LOW).astype(np.int64)
+        self.run = self._together(good, starts)
+
+    def _together(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One number for each set of neighbouring strings; ``starts`` are their first places."""
+        if not len(starts):
+            return np.zeros(0, np.int64)
+        count = np.diff(np.append(starts, len(places))).astype(np.uint64)
+        return mix(np.add.reduceat(self.whole[places], starts) + count).view(np.int64)
+
+    def groups(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Cut some runs into groups: first and last string, bucket and number of each."""
+        length = (self.last - self.first)[runs]
+        run = np.repeat(np.arange(len(runs)), length)
+        places = np.arange(len(run)) - np.repeat(np.cumsum(length) - length, length) + self.first[runs][run]
+        anchor = (self.first + self.within)[runs][run]
+        line = (anchor - places) // _GROUP
+        starts = np.flatnonzero(np.diff(run, prepend=-1) | np.diff(line, prepend=-1))
+        core = (anchor - line * _GROUP)[starts]  # start of the bytes that all strings of the group contain
+        bucket = mix(self.half[core] * np.uint64(3) + self.half[core + PASSAGE // 2 - _GROUP + 1])
+        ends = np.append(starts[1:], len(places))[: len(starts)]
+        return places[starts], places[ends - 1] + 1, bucket.view(np.int64), self._together(places, starts)
 
 
-def _run_rows(batches):
-    for batch in batches:
-        for row, data, at in chunks(batch.column("text")):
-            _, _, _, owner, anchor, content = _runs(data, at)
-            _, keep = np.unique(mix(content + owner.astype(np.uint64)), return_index=True)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").slice(row, len(at) - 1).take(pa.array(owner[keep])),
-                "anchor": anchor[keep].view(np.int64), "run": content[keep].view(np.int64)})
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def _known(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    """Numbers noted for a document in a list column."""
     cell = batch.column(name)[row]
     return np.sort(cell.values.to_numpy()) if cell.is_valid else np.zeros(0, np.int64)
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+def _rows(ids, bucket: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"doc_id": ids, "bucket": bucket, "part": part})
 
 
-def _edge_rows(batches):
+def _run_rows(batches):
     for batch in batches:
         for row, data, at in chunks(batch.column("text")):
-            whole, first, last, owner, _, content = _runs(data, at)
-            for k in range(len(at) - 1):
-                a, b = np.searchsorted(owner, [k, k + 1])
-                wanted = np.flatnonzero(_among(content[a:b].view(np.int64), _known(batch, "edges", row + k))) + a
-                if len(wanted):
-                    ids = np.unique(np.concatenate([whole[first[i] : last[i]] for i in wanted])).view(np.int64)
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": np.full(len(ids), batch.column("doc_id")[row + k].as_py(), np.int64), "passage": ids})
+            s = _Strings(data, at)
+            _, keep = np.unique(mix((s.run + s.row).view(np.uint64)), return_index=True)
+            yield _rows(batch.column("doc_id").slice(row, len(at) - 1).take(pa.array(s.row[keep])), s.anchor[keep], s.run[keep])
+
+
+def _finer_rows(single: bool):
+    """The groups of the runs to refine, or the single strings of the groups to refine."""
+
+    def run(batches):
+        for batch in batches:
+            for row, data, at in chunks(batch.column("text")):
+                s = _Strings(data, at)
+                for k in range(len(at) - 1):
+                    a, b = np.searchsorted(s.row, [k, k + 1])
+                    runs = np.flatnonzero(_among(s.run[a:b], _known(batch, "finer_runs", row + k))) + a
+                    first, last, bucket, part = s.groups(runs)
+                    if single:
+                        wanted = np.flatnonzero(_among(part, _known(batch, "finer_groups", row + k)))
+                        strings = [s.whole[first[i] : last[i]] for i in wanted]
+                        part = bucket = np.concatenate([np.zeros(0, np.uint64), *strings]).view(np.int64)
+                    part, keep = np.unique(part, return_index=True)
+                    if len(part):
+                        yield _rows(np.full(len(part), batch.column("doc_id")[row + k].as_py(), np.int64), bucket[keep], part)
+
+    return run
 
 
 def _removed_rows(batches):
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
         for row, data, at in chunks(batch.column("text")):
-            whole, first, last, owner, _, content = _runs(data, at)
+            s = _Strings(data, at)
             found, kept = [], []
             for k in range(len(at) - 1):
                 n, base = int(at[k + 1] - at[k]), int(at[k])
                 starts = max(0, n - PASSAGE + 1)
-                ids = whole[base : base + starts].view(np.int64)
+                ids = s.whole[base : base + starts].view(np.int64)
                 again = np.ones(starts, bool)
                 again[np.unique(ids, return_index=True)[1]] = False
-                again |= _among(ids, _known(batch, "passages", row + k))
-                a, b = np.searchsorted(owner, [k, k + 1])
-                for i in np.flatnonzero(_among(content[a:b].view(np.int64), _known(batch, "covered", row + k))) + a:
-                    again[first[i] - base : last[i] - base] = True
+                again |= _among(ids, _known(batch, "late_strings", row + k))
+                a, b = np.searchsorted(s.row, [k, k + 1])
+                late = np.flatnonzero(_among(s.run[a:b], _known(batch, "late_runs", row + k))) + a
+                first, last, _, part = s.groups(np.flatnonzero(_among(s.run[a:b], _known(batch, "finer_runs", row + k))) + a)
+                groups = _among(part, _known(batch, "late_groups", row + k))
+                for i, j in zip([*s.first[late], *first[groups]], [*s.last[late], *last[groups]]):
+                    again[i - base : j - base] = True
                 change = np.zeros(n + 1, np.int64)
                 hits = np.flatnonzero(again)
                 change[hits] += 1
@@ -133,6 +180,28 @@ def _removed_rows(batches):
                 "removed": pa.array(found, spans), "kept": pa.array(kept, pa.binary())})
 
 
+def _judged(rows: DataFrame, name: str) -> DataFrame:
+    """Find out what each document has later than another one, and what to refine.
+
+    ``rows`` has one ``part`` of a ``bucket`` per document.  Returns per
+    document two lists of parts: ``late_<name>``, which an earlier document has
+    too, and ``finer_<name>``, which it has first but whose bucket holds other
+    parts as well.
+    """
+    common = rows.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    rows, _ = stage(rows.join(common.select("bucket"), "bucket", "left_semi"), name)
+    first = rows.groupBy("bucket", "part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    several = rows.groupBy("bucket").agg((F.min("part") < F.max("part")).alias("several")).where("several")
+    shared, _ = stage(first.join(several, "bucket", "left").where("first < last or several"), name)
+    met = rows.join(shared.select("bucket", "part", "first", "several"), ["bucket", "part"])
+    late = F.col("doc_id") > F.col("first")
+    noted, _ = stage(met.groupBy("doc_id").agg(
+        F.collect_list(F.when(late, F.col("part"))).alias(f"late_{name}"),
+        F.collect_list(F.when(~late & F.col("several").isNotNull(), F.col("part"))).alias(f"finer_{name}")), name)
+    discard(rows, shared)
+    return noted
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier.
 
@@ -147,23 +216,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
     named = docs.where("doc_id is not null")
-    runs = named.mapInArrow(_run_rows, "doc_id long, anchor long, run long")
-    common = runs.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    runs, _ = stage(runs.join(common.select("anchor"), "anchor", "left_semi"), "common-runs")
-    first = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    several = runs.groupBy("anchor").agg((F.min("run") < F.max("run")).alias("several")).where("several")
-    shared, _ = stage(first.join(several, "anchor", "left").where("first < last or several"), "runs")
-    met = runs.join(shared.select("anchor", "run", "first", "several"), ["anchor", "run"])
-    notes, _ = stage(met.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("doc_id") > F.col("first"), F.col("run"))).alias("covered"),
-        F.collect_list(F.when((F.col("doc_id") == F.col("first")) & F.col("several").isNotNull(), F.col("run"))).alias("edges")),
-        "runs-of-documents")
-    edges, _ = stage(named.join(notes.where(F.size("edges") > 0).select("doc_id", "edges"), "doc_id").mapInArrow(
-        _edge_rows, "doc_id long, passage long"), "edges")
-    early = edges.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    late = edges.join(early.select("passage", "first"), "passage").where("doc_id > first")
-    passages = late.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
-    known = notes.select("doc_id", "covered").join(passages, "doc_id", "left")
+    runs = _judged(named.mapInArrow(_run_rows, _PARTS), "runs")
+    noted = named.join(runs.where(F.size("finer_runs") > 0), "doc_id")
+    groups = _judged(noted.mapInArrow(_finer_rows(single=False), _PARTS), "groups")
+    noted = noted.join(groups.where(F.size("finer_groups") > 0), "doc_id")
+    strings = _judged(noted.mapInArrow(_finer_rows(single=True), _PARTS), "strings")
+    known = runs.join(groups, "doc_id", "left").join(strings, "doc_id", "left")
     return docs.join(known, "doc_id", "left").mapInArrow(
         _removed_rows, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 

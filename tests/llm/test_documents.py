@@ -109,10 +109,11 @@ def test_repeated_passages_equal_brute_force(docs, texts, none):
 
 def test_anchors_in_texts_with_more_places_than_bits(monkeypatch):
     monkeypatch.setattr(repeated_passages, "_PLACE_BITS", np.uint64(10))
+    monkeypatch.setattr(repeated_passages, "_LOW", np.uint64(1023))
     data = np.frombuffer(prose(11, 2000).encode(), np.uint8)
 
     def anchors(part):
-        return set(repeated_passages._runs(part, np.array([0, len(part)]))[4].tolist())
+        return set(repeated_passages._Strings(part, np.array([0, len(part)])).anchor.tolist())
 
     assert len(anchors(data[5000:7000])) > 20 and anchors(data[5000:7000]) <= anchors(data)
 
