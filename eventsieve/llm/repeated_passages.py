@@ -158,8 +158,11 @@ def _removed_rows(batches):
                 n, base = int(at[k + 1] - at[k]), int(at[k])
                 starts = max(0, n - PASSAGE + 1)
                 ids = s.whole[base : base + starts].view(np.int64)
-                again = np.ones(starts, bool)
-                again[np.unique(ids, return_index=True)[1]] = False
+                again = np.zeros(starts, bool)
+                ordered = np.sort(ids)
+                if (ordered[1:] == ordered[:-1]).any():  # few texts repeat themselves, and finding places takes longer
+                    again[:] = True
+                    again[np.unique(ids, return_index=True)[1]] = False
                 again |= _among(ids, _known(batch, "late_strings", row + k))
                 a, b = np.searchsorted(s.row, [k, k + 1])
                 late = np.flatnonzero(_among(s.run[a:b], _known(batch, "late_runs", row + k))) + a
@@ -188,8 +191,10 @@ def _judged(rows: DataFrame, name: str) -> DataFrame:
     too, and ``finer_<name>``, which it has first but whose bucket holds other
     parts as well.
     """
-    common = rows.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    rows, _ = stage(rows.join(common.select("bucket"), "bucket", "left_semi"), name)
+    every, _ = stage(rows, name)
+    common = every.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    rows, _ = stage(every.join(common.select("bucket"), "bucket", "left_semi"), name)
+    discard(every)
     first = rows.groupBy("bucket", "part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     several = rows.groupBy("bucket").agg((F.min("part") < F.max("part")).alias("several")).where("several")
     shared, _ = stage(first.join(several, "bucket", "left").where("first < last or several"), name)
