@@ -175,8 +175,10 @@ def _keep(model: LanguageCodes, least: float):
 def keep_identified(docs: DataFrame, model: LanguageCodes, least: float = 0.5) -> DataFrame:
     """Drop documents without letters and those where no language reaches ``least`` belief.
 
-    All columns stay as they are.
+    All columns stay as they are.  A model that knows no language drops nothing.
     """
+    if not model.languages:
+        return docs
     return docs.mapInArrow(_keep(model, least), docs.schema)
 
 
