@@ -23,7 +23,7 @@ from eventsieve.session import stage
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents whose language cannot be told; keep all where no document names its language."""
     return keep_identified(docs, fit_language_codes(docs))
 
 
@@ -41,9 +41,12 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that the sources reach their weights."""
-    copies = mix_sources(docs, rising_weights).where("copies > 0").select("doc_id", "copies").distinct()
-    return join_checked(docs, stage(copies, "copies")[0], "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    # Rows that share a doc_id but differ are mixed each for itself.
+    key = F.xxhash64("doc_id", "source", "text")
+    taken = mix_sources(docs.select(key.alias("doc_id"), "source", "text"), rising_weights).where("copies > 0")
+    taken, _ = stage(taken.select(F.col("doc_id").alias("_mix_key"), F.sequence(F.lit(1), "copies").alias("_mix_copies")), "copies")
+    mixed = join_checked(docs.withColumn("_mix_key", key), taken, "_mix_key")
+    return mixed.withColumn("_mix_copy", F.explode("_mix_copies")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
