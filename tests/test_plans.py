@@ -33,9 +33,12 @@ def test_monotonic_broadcasts_counted_marks(spark, sf001):
 
 def test_strict_has_no_whole_key_window(spark, sf001):
     df = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
-    explained = ops.dedup_strict(df)._jdf.queryExecution().simpleString()
-    # The data-sized window is partitioned by (sensor, block), never by the sensor alone.
-    assert "_scan_block" in explained
+    windows = [line for line in plan(ops.dedup_strict(df, rows_per_block=1000)).splitlines() if "Window [" in line]
+    # A table of more than one block has its rows windowed by sensor and block, never by the sensor
+    # alone; only the window over block summaries is.
+    rows = [line for line in windows if "_scan_part" not in line]
+    assert rows and len(windows) == len(rows) + 1
+    assert all("_scan_block" in line.split("], [")[1] for line in rows)
 
 
 def test_start_positions_push_down(spark, sf001):
