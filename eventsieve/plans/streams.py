@@ -133,12 +133,8 @@ def _messages_landed(spark: SparkSession, data_dir: str, run: _Run, per_trigger:
     return stream_landed(spark, run.landing, log.schema, WINDOW, per_trigger)
 
 
-def sensor_dedup_stream(
-    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
-) -> DataFrame:
-    """The whole job as a stream over the log, batch by batch of two-minute
-    arrival windows: forwarded messages to a sink, incomplete ones to a
-    quarantine.  Returns the forwarded messages."""
+def forward_to_sink(spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER) -> _Run:
+    """Run the whole job over the log into a folder sink and a quarantine; returns their places."""
     run = _Run(spark, "sensor-dedup")
     forwarded, quarantine = sx.sensor_dedup_streams(
         _messages_landed(spark, data_dir, run, batches_per_trigger), batch=WINDOW)
@@ -151,7 +147,16 @@ def sensor_dedup_stream(
         side.awaitTermination()
     if side.exception() is not None:
         raise side.exception()
-    return spark.read.parquet(run.sink)
+    return run
+
+
+def sensor_dedup_stream(
+    spark: SparkSession, data_dir: str, batches_per_trigger: int = BATCHES_PER_TRIGGER
+) -> DataFrame:
+    """The whole job as a stream over the log, batch by batch of two-minute
+    arrival windows: forwarded messages to a sink, incomplete ones to a
+    quarantine.  Returns the forwarded messages."""
+    return spark.read.parquet(forward_to_sink(spark, data_dir, batches_per_trigger).sink)
 
 
 def sensor_dedup_resume(

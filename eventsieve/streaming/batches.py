@@ -26,6 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsieve.operators.dedup import dedup_monotonic
 
+TAKEN_OVER = -1  # the round whose marks came from an earlier job
+
 
 class MarkedRounds:
     """Rounds of the micro-batch rule under ``root``: ``rows/round=N`` and ``marks/round=N``.
@@ -33,6 +35,8 @@ class MarkedRounds:
     With ``batch``, a round may hold several batches, taken in order.
     """
 
+    state = ("marks",)  # folders that a round starts from
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,6 +45,7 @@ class MarkedRounds:
         ts: str = "event_ts",
         order: Sequence[str] = ("seq",),
         batch: str | None = None,
+        schema: T.StructType | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -48,7 +53,7 @@ class MarkedRounds:
         self.ts = ts
         self.order = list(order)
         self.batch = batch
-        self._schema = None
+        self._schema = schema  # of the rows; taken from the first round if not given
         self._own_marks: list[int] = []  # written by this object, removed once outdated
 
     # -- folders --------------------------------------------------------
@@ -76,23 +81,54 @@ class MarkedRounds:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/marks/round={round_id}")
 
+    def begin_with(self, marks: DataFrame) -> None:
+        """Start from ``marks`` (``key``, ``mark``) of an earlier job; without effect once there are marks."""
+        if self.last_finished() is None:
+            marks.select(self.key, "mark").write.mode("overwrite").parquet(f"{self.root}/marks/round={TAKEN_OVER}")
+
+    def marks_before(self, number: int) -> DataFrame:
+        """Marks as they stood before batch ``number`` (round ``number`` where rounds are the batches).
+
+        They are taken from the rows forwarded until then, which stay for good,
+        and the marks that the first round began with.
+        """
+        fs, p = self._fs(f"{self.root}/marks/round={TAKEN_OVER}/_SUCCESS")
+        begun = self.marks_after(TAKEN_OVER if fs.exists(p) else None)
+        at = self.batch or "round"
+        schema = T.StructType([self._schema[self.key], self._schema[self.ts], T.StructField(at, T.LongType())])
+        last = self.last_finished()
+        if last is None or last == TAKEN_OVER:
+            return begun
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows")
+        early = rows.where(F.col(at) < number).select(self.key, F.col(self.ts).alias("mark"))
+        return begun.unionByName(early).groupBy(self.key).agg(F.max("mark").alias("mark"))
+
     # -- one round ------------------------------------------------------
-    def run_round(self, rows: DataFrame, round_id: int, previous: int | None) -> DataFrame:
-        """Forward ``rows`` against the marks after ``previous``; returns round ``round_id`` as written."""
+    def run_round(self, rows: DataFrame, round_id: int, previous: int | None, arrived: DataFrame | None = None) -> DataFrame:
+        """Forward ``rows`` against the marks after ``previous``; returns round ``round_id`` as written.
+
+        ``arrived`` holds the batches of all messages of the round, also of those
+        without a reading, for rules that go by time.
+        """
         if self._schema is None:
             self._schema = rows.schema
         stored = self.marks_after(previous)
         path = f"{self.root}/rows/round={round_id}"
         dedup_monotonic(rows, self.key, self.ts, self.order, batch=self.batch,
                         initial_marks=stored).write.mode("overwrite").parquet(path)
+        return self._finish(path, round_id, previous, stored)
+
+    def _finish(self, path: str, round_id: int, previous: int | None, stored: DataFrame) -> DataFrame:
+        """Write the marks after the rows in ``path``, which ends the round."""
         written = self.spark.read.schema(self._schema).parquet(path)
         reached = written.select(self.key, F.col(self.ts).alias("mark"))
         stored.unionByName(reached).groupBy(self.key).agg(F.max("mark").alias("mark")).write.mode(
             "overwrite").parquet(f"{self.root}/marks/round={round_id}")
         # The marks before this round stay for a re-run of it.
         for old in [r for r in self._own_marks if previous is not None and r < previous]:
-            fs, p = self._fs(f"{self.root}/marks/round={old}")
-            fs.delete(p, True)
+            for name in self.state:
+                fs, p = self._fs(f"{self.root}/{name}/round={old}")
+                fs.delete(p, True)
             self._own_marks.remove(old)
         self._own_marks.append(round_id)
         return written
