@@ -79,6 +79,18 @@ def test_live_outputs_and_restarts(utc, data_root):
     log = messages.messages(utc, folder).select("topic", "partition", "offset", F.col("value").alias("sent"))
     same = held.join(log, ["topic", "partition", "offset"]).where(F.col("value").eqNullSafe(F.col("sent")))
     assert same.dropDuplicates(["topic", "partition", "offset"]).count() == held.count()
-    regained = set(_counts(streams.sensor_dedup_lost_checkpoint(utc, folder, batches_per_trigger=360), "key", "value"))
-    assert regained <= set(_counts(forwarded, "key", "value"))
-    assert len(regained) >= 0.99 * forwarded.distinct().count()
+
+
+def test_lost_checkpoint_loses_only_the_marks_millisecond(utc, data_root):
+    """Marks come back from messages in milliseconds: just a later reading within its sensor's last one is not sent."""
+    folder = f"{data_root}/odd"
+    stamp = F.get_json_object("value", "$.timestamp").alias("stamp")
+    sent = messages.dedup_messages(utc, folder).select("key", "value", "batch", stamp).collect()
+    noon = int(streams.NOON.timestamp()) // 120
+    latest = {}
+    for r in sent:
+        if r["batch"] < noon:
+            latest[r["key"]] = max(latest.get(r["key"], ""), r["stamp"])
+    owed = [(r["key"], r["value"]) for r in sent if r["batch"] < noon or r["stamp"] != latest.get(r["key"])]
+    regained = streams.sensor_dedup_lost_checkpoint(utc, folder, batches_per_trigger=360)
+    assert _counts(regained, "key", "value") == sorted(owed, key=repr)
