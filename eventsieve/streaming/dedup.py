@@ -12,7 +12,9 @@
 Outputs are append-only.  Where a trigger carries several landed batches,
 ``batch`` names their column and the rules go through them in order, so the
 output is that of one trigger per batch.  The rows of a key in one trigger are
-handled by one task, so the trigger's size bounds the work of a hot key.
+handled by one task, so the trigger's size bounds the work of a hot key.  Keys
+are dealt by hash into a fixed number of groups that share one piece of state,
+so a trigger's cost follows its rows, not the number of keys.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventsieve.functions.timecols import from_micros, to_micros
 from eventsieve.streaming import state as st
 
-_STATE_SCHEMA = "mark long"
-# Event times that share one list of seen times in the exact rule's state.
+# Groups of keys that share one piece of state; a checkpoint is bound to their number.
+KEY_GROUPS = 256
+# The same for the exact rule, per span of event time.
+SPAN_GROUPS = 64
+_GROUP = "_group"
+# Event times that share one piece of the exact rule's state.
 _SPAN_US = 3_600_000_000
 _NO_TIME = -(1 << 63)
 
@@ -43,6 +49,21 @@ def _names(cols: Sequence[str] | str) -> list[str]:
 _AS_TEXT = (T.FloatType, T.DoubleType, T.LongType, T.DecimalType)
 
 
+_PLAIN_KEYS = (T.IntegralType, T.StringType, T.BinaryType)
+
+
+def _group_of(keys: list[str], groups: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")
+
+
+def _with_marks(d: DataFrame, keys: list[str], rule) -> DataFrame:
+    """Run ``rule`` on groups of keys, with one mark per key as state."""
+    marks = T.StructType([T.StructField(k, T.ArrayType(d.schema[k].dataType)) for k in keys]
+                         + [T.StructField(st.MARK, T.ArrayType(T.LongType()))])
+    d = d.withColumn(_GROUP, _group_of(keys, KEY_GROUPS))
+    return d.groupBy(_GROUP).applyInPandasWithState(rule, d.schema, marks, "append", GroupStateTimeout.NoTimeout)
+
+
 def _prepared(df: DataFrame, keys: list[str], ts: str, order: list[str], floor_us: int):
     cond = F.col(ts).isNotNull()
     for k in keys:
@@ -50,7 +71,8 @@ def _prepared(df: DataFrame, keys: list[str], ts: str, order: list[str], floor_u
     micros = to_micros(F.col(ts), df.schema[ts].dataType)
     d = df.where(cond).withColumn(ts, micros).where(F.col(ts) > F.lit(floor_us))
     texts = {f.name: f.dataType for f in df.schema.fields
-             if f.name not in (*keys, ts, *order) and isinstance(f.dataType, _AS_TEXT)}
+             if (f.name not in (*keys, ts, *order) and isinstance(f.dataType, _AS_TEXT))
+             or (f.name in keys and not isinstance(f.dataType, _PLAIN_KEYS))}
     for name in texts:
         d = d.withColumn(name, F.col(name).cast("string"))
     return d, texts
@@ -76,10 +98,7 @@ def stream_dedup_monotonic(
     Without ``batch`` every trigger is one batch."""
     keys = _names(key)
     d, texts = _prepared(df, keys, ts, [*_names(order), *([batch] if batch else [])], floor_us)
-    out = d.groupBy(*keys).applyInPandasWithState(
-        st.monotonic(ts, _names(order), batch), d.schema, _STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    out = _with_marks(d, keys, st.monotonic(keys, ts, _names(order), batch))
     return _restored(out, df, ts, texts)
 
 
@@ -96,10 +115,7 @@ def stream_dedup_strict(
     in ``order``."""
     keys = _names(key)
     d, texts = _prepared(df, keys, ts, [order, *([batch] if batch else [])], floor_us)
-    out = d.groupBy(*keys).applyInPandasWithState(
-        st.strict(ts, order, floor_us, batch), d.schema, _STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    out = _with_marks(d, keys, st.strict(keys, ts, order, batch))
     return _restored(out, df, ts, texts)
 
 
@@ -114,16 +130,19 @@ def stream_dedup_exact(
     Which row of that batch is emitted is not defined; the state keeps every
     pair, so size it with the distinct-events estimate.  With ``batch``, a
     trigger may carry several batches and the smallest one's row is emitted;
-    the state then holds one list of times per key and hour of event time.
+    the state then holds the times seen per group of keys and hour of event time.
     """
     keys = _names(key)
     if batch is None:
         return df.dropDuplicates([*keys, ts])
     micros = F.coalesce(to_micros(F.col(ts), df.schema[ts].dataType), F.lit(_NO_TIME))
-    texts = {f.name: f.dataType for f in df.schema.fields if f.name not in (*keys, ts, batch)}
+    texts = {f.name: f.dataType for f in df.schema.fields if f.name not in (ts, batch)}
     d = df.select(*[F.col(c).cast("string").alias(c) if c in texts else F.col(c) for c in df.columns if c != ts],
-                  micros.alias("_time")).withColumn("_span", F.floor(F.col("_time") / _SPAN_US))
-    out = d.groupBy(*keys, "_span").applyInPandasWithState(
-        st.exact("_time", batch), d.schema, "seen array<long>", "append", GroupStateTimeout.NoTimeout)
+                  micros.alias("_time")).withColumns(
+        {"_span": F.floor(F.col("_time") / _SPAN_US), _GROUP: _group_of(keys, SPAN_GROUPS)})
+    seen = T.StructType([*[T.StructField(f"key{i}", T.ArrayType(T.StringType())) for i in range(len(keys))],
+                         T.StructField("sizes", T.ArrayType(T.IntegerType())), T.StructField("times", T.BinaryType())])
+    out = d.groupBy(_GROUP, "_span").applyInPandasWithState(
+        st.exact(keys, "_time", batch), d.schema, seen, "append", GroupStateTimeout.NoTimeout)
     time = F.when(F.col("_time") != _NO_TIME, F.col("_time"))
     return _restored(out.withColumn(ts, time), df, ts, texts)

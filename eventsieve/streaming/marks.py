@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventsieve.streaming.state import MARK
+
 
 def state_marks(
     spark: SparkSession,
@@ -23,12 +25,12 @@ def state_marks(
     """
     keys = [key] if isinstance(key, str) else list(key)
     state = spark.read.format("statestore").load(checkpoint)
-    value = F.col("value.groupState.mark") if "groupState" in state.schema["value"].dataType.names \
-        else F.col("value.mark")
+    held = "value.groupState" if "groupState" in state.schema["value"].dataType.names else "value"
+    lists = state.select(*[F.col(f"{held}.{c}").alias(c) for c in (*keys, MARK)])
+    each = lists.select(F.explode(F.arrays_zip(*keys, MARK)).alias("_each")).select("_each.*")
+    value = F.col(MARK)
     if isinstance(mark_type, T.TimestampNTZType):
         m = F.timestamp_add("MICROSECOND", value, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     else:
         m = F.timestamp_micros(value)
-    return state.where(value.isNotNull()).select(
-        *[F.col(f"key.{k}").alias(k) for k in keys], m.alias(mark)
-    )
+    return each.select(*keys, m.alias(mark))

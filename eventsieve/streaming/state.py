@@ -1,13 +1,15 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""State functions for ``applyInPandasWithState``, each call taking a group of many keys.
 
-State is one integer per key: the mark, in microseconds since the epoch.
-Event times reach these functions as integer microseconds, never as pandas
-timestamps, so results do not depend on the session time zone.
+A call costs far more than the few rows that one key has in a trigger, so keys
+are dealt into groups by hash and a group's rows are handled together.  State
+is one mark per key, in microseconds since the epoch, as parallel lists of keys
+and marks.  Event times reach these functions as integer microseconds, never as
+pandas timestamps, so results do not depend on the session time zone.
 
 A trigger may carry several landed batches.  With ``batch``, a key's rows are
 taken batch by batch in ascending order and the mark rises after each, so the
 output does not depend on how many batches a trigger holds.  Arrow chunks are
-reduced one by one, so memory follows a key's distinct times, not its rows.
+reduced one by one, so memory follows a group's distinct times, not its rows.
 """
 
 from __future__ import annotations
@@ -17,76 +19,127 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 
-
-def _marks_before(groups: np.ndarray, times: np.ndarray, mark: int) -> np.ndarray:
-    """Per row, the largest of ``mark`` and all times of earlier groups; groups are sorted."""
-    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-    highest = np.maximum.accumulate(np.maximum(np.maximum.reduceat(times, starts), mark))
-    return np.repeat(np.r_[mark, highest[:-1]], np.diff(np.r_[starts, len(times)]))
+MARK = "_mark"
+_LOWEST = np.iinfo(np.int64).min
 
 
 def _numbers(rows: pd.DataFrame, columns: list[str]) -> np.ndarray:
-    """Ascending numbers of the distinct values of ``columns``."""
-    return rows.groupby(columns, sort=True, dropna=False).ngroup().to_numpy()
+    """Numbers of the distinct values of ``columns``."""
+    return rows.groupby(columns, sort=False, dropna=False).ngroup().to_numpy()
+
+
+def _starts(numbers: np.ndarray) -> np.ndarray:
+    return np.r_[True, numbers[1:] != numbers[:-1]]
+
+
+def _highest_before(rows: pd.DataFrame, keys: list[str], arrival: list[str], ts: str) -> np.ndarray:
+    """Per row, the latest time its key sent in earlier groups of ``arrival``; rows are sorted by both."""
+    starts = np.flatnonzero(_starts(_numbers(rows, [*keys, *arrival])))
+    owners = _numbers(rows, keys)[starts]
+    tops = pd.Series(np.maximum.reduceat(rows[ts].to_numpy(), starts)).groupby(owners).cummax().to_numpy()
+    before = np.where(_starts(owners), _LOWEST, np.r_[_LOWEST, tops[:-1]])
+    return np.repeat(before, np.diff(np.r_[starts, len(rows)]))
+
+
+def _index(rows: pd.DataFrame, keys: list[str]) -> pd.Index:
+    return pd.Index(rows[keys[0]]) if len(keys) == 1 else pd.MultiIndex.from_frame(rows[keys])
+
 
+class _Marks:
+    """The marks of a group's keys."""
 
-def monotonic(ts: str, order: Sequence[str], batch: str | None = None):
-    """The micro-batch rule: per batch, rows newer than the mark, one per time
-    (smallest ``order``), emitted in ascending time; then the mark rises."""
-    order, lead = list(order), [batch] if batch else []
+    def __init__(self, state, keys: list[str]):
+        self.state, self.keys, self.table = state, keys, None
+        if state.exists:
+            lists = [[bytes(v) if isinstance(v, bytearray) else v for v in values] for values in state.get]
+            self.table = pd.DataFrame(dict(zip([*keys, MARK], lists)))
+            self.index, self.marks = _index(self.table, keys), np.r_[self.table[MARK].to_numpy(), _LOWEST]
+
+    def newer(self, rows: pd.DataFrame, ts: str) -> pd.DataFrame:
+        """The rows after their key's mark."""
+        if self.table is None:
+            return rows
+        return rows[rows[ts].to_numpy() > self.marks[self.index.get_indexer(_index(rows, self.keys))]]
+
+    def rise(self, rows: pd.DataFrame, ts: str) -> None:
+        reached = rows[[*self.keys, ts]].set_axis([*self.keys, MARK], axis=1)
+        both = reached if self.table is None else pd.concat([self.table, reached], ignore_index=True)
+        tops = both.groupby(self.keys, sort=False)[MARK].max().reset_index()
+        self.state.update(tuple(tops[c].tolist() for c in [*self.keys, MARK]))
+
+
+def monotonic(keys: Sequence[str], ts: str, order: Sequence[str], batch: str | None = None):
+    """The micro-batch rule: per key and batch, rows newer than the mark, one per
+    time (smallest ``order``), emitted in ascending time; then the mark rises."""
+    keys, order, lead = list(keys), list(order), [batch] if batch else []
 
     def firsts(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values([*lead, ts, *order], kind="stable").drop_duplicates(subset=[*lead, ts])
+        event = [*keys, *lead, ts]
+        return rows.sort_values([*event, *order], kind="stable").drop_duplicates(subset=event)
 
-    def step(key, chunks: Iterator[pd.DataFrame], state):
-        mark = state.get[0] if state.exists else np.iinfo(np.int64).min
-        parts = [firsts(chunk[chunk[ts].to_numpy() > mark]) for chunk in chunks]
+    def step(group, chunks: Iterator[pd.DataFrame], state):
+        marks = _Marks(state, keys)
+        parts = [firsts(marks.newer(chunk, ts)) for chunk in chunks]
         rows = firsts(pd.concat(parts, ignore_index=True)) if len(parts) > 1 else parts[0]
         if not len(rows):
             return
-        times = rows[ts].to_numpy()
-        if batch:
-            rows = rows[times > _marks_before(_numbers(rows, [batch]), times, mark)]
-        state.update((int(times.max()),))
-        yield rows
+        marks.rise(rows, ts)
+        yield rows[rows[ts].to_numpy() > _highest_before(rows, keys, lead, ts)] if batch else rows
 
     return step
 
 
-def strict(ts: str, order: str, floor_us: int = 0, batch: str | None = None):
+def strict(keys: Sequence[str], ts: str, order: str, batch: str | None = None):
     """The per-record rule: a row passes when its time is above the mark and
-    above every row of the key that arrived before it, by ``batch``, then
+    above every row of its key that arrived before it, by ``batch``, then
     ``order``; rows that arrived together do not hold each other back, and full
     copies count once.  The mark becomes the largest time seen."""
-    arrival = [batch, order] if batch else [order]
+    keys, arrival = list(keys), [batch, order] if batch else [order]
 
-    def step(key, chunks: Iterator[pd.DataFrame], state):
-        mark = state.get[0] if state.exists else floor_us
-        parts = [chunk[chunk[ts].to_numpy() > mark].drop_duplicates() for chunk in chunks]
-        rows = pd.concat(parts, ignore_index=True).drop_duplicates().sort_values(arrival, kind="stable")
+    def step(group, chunks: Iterator[pd.DataFrame], state):
+        marks = _Marks(state, keys)
+        parts = [marks.newer(chunk, ts).drop_duplicates() for chunk in chunks]
+        rows = pd.concat(parts, ignore_index=True).drop_duplicates().sort_values([*keys, *arrival], kind="stable")
         if not len(rows):
             return
-        times = rows[ts].to_numpy()
-        state.update((int(times.max()),))
-        yield rows[times > _marks_before(_numbers(rows, arrival), times, mark)]
+        marks.rise(rows, ts)
+        yield rows[rows[ts].to_numpy() > _highest_before(rows, keys, arrival, ts)]
 
     return step
 
 
-def exact(time: str, batch: str):
-    """Rows whose ``time`` is new for the key, from the smallest ``batch`` that has it.
+def exact(keys: Sequence[str], time: str, batch: str):
+    """Rows whose ``time`` is new for their key, from the smallest ``batch`` that has it.
 
-    State is the list of times seen, so a key must stand for a bounded span."""
+    Keys are text or null.  State holds every pair seen: the distinct keys, how
+    many times each has, and the times as packed integers; so a group must stand
+    for a bounded span of time."""
+    keys = list(keys)
+    pair = [*keys, time]
 
     def firsts(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(batch, kind="stable").drop_duplicates(subset=[time])
-
-    def step(key, chunks: Iterator[pd.DataFrame], state):
-        seen = list(state.get[0]) if state.exists else []
-        parts = [firsts(chunk[~chunk[time].isin(seen)]) for chunk in chunks]
-        rows = firsts(pd.concat(parts, ignore_index=True))
-        if len(rows):
-            state.update((seen + rows[time].tolist(),))
-            yield rows
+        return rows.sort_values(batch, kind="stable").drop_duplicates(subset=pair)
+
+    def load(state) -> pd.DataFrame:
+        *names, sizes, times = state.get
+        columns = {k: np.repeat(np.array(values, dtype=object), sizes) for k, values in zip(keys, names)}
+        return pd.DataFrame(columns | {time: np.frombuffer(bytes(times), dtype=np.int64)})
+
+    def step(group, chunks: Iterator[pd.DataFrame], state):
+        rows = firsts(pd.concat([firsts(chunk) for chunk in chunks], ignore_index=True))
+        seen = rows[pair]
+        if state.exists:
+            old = load(state)
+            seen = pd.concat([old, seen], ignore_index=True)
+            new = ~seen.duplicated().to_numpy()
+            rows, seen = rows[new[len(old):]], seen[new]
+        if not len(rows):
+            return
+        owners = _numbers(seen, keys)
+        seen = seen.iloc[np.argsort(owners, kind="stable")]
+        heads = seen.iloc[np.flatnonzero(_starts(np.sort(owners)))]
+        names = [[None if pd.isna(v) else v for v in heads[k]] for k in keys]
+        state.update((*names, np.bincount(owners).tolist(), seen[time].to_numpy(np.int64).tobytes()))
+        yield rows
 
     return step

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventsieve import operators as ops
 from eventsieve import streaming as sx
 from eventsieve.sources.landing import land_batches, stream_landed
+from eventsieve.streaming.dedup import KEY_GROUPS
 from eventsieve.streaming.job import run_bounded
 from tests.test_dedup_rules import EDGE, SCHEMA
 
@@ -149,3 +150,26 @@ def test_whole_stream_job_equals_table_job(spark, sf001, scratch):
     assert got == want
     resumed = sorted(tuple(r) for r in S.sensor_dedup_resume(spark, scratch).collect())
     assert resumed == want
+
+
+def test_many_keys_share_few_pieces_of_state(spark, scratch):
+    df = spark.range(6000).select(
+        F.col("id").alias("seq"), (F.col("id") / 3000).cast("int").alias("batch_id"), (F.col("id") % 2000).cast("int").alias("sensor_id"),
+        F.lit(20.0).alias("temperature"), F.lit(40.0).alias("humidity"), F.timestamp_seconds(F.col("id") * 7919 % 6001 + 1).alias("event_ts"))
+    assert seqs(run(spark, df, sx.stream_dedup_monotonic, scratch)) == seqs(ops.dedup_monotonic(df))
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() <= KEY_GROUPS
+    marks = sx.state_marks(spark, f"{scratch}/checkpoint")
+    assert marks.exceptAll(ops.high_water_marks(df).select("sensor_id", "mark")).count() == 0 and marks.count() == 2000
+
+
+def test_keys_of_several_columns(spark, scratch):
+    big = 2**53
+    rows = [(0, 0, "a", big, 5), (1, 0, "a", big + 1, 4), (2, 0, None, big + 1, 4), (3, 0, "a", None, 4), (4, 1, "a", big, 5),
+            (5, 1, "a", big + 1, 5), (6, 1, None, big + 1, 4), (7, 1, "a", None, 4), (8, 1, "b", big, 1)]
+    df = spark.createDataFrame(rows, "seq long, batch_id int, site string, device long, s long").withColumn("t", F.timestamp_seconds("s"))
+    keys = ["site", "device"]
+    exact = run(spark, df, lambda s: sx.stream_dedup_exact(s, keys, "t", batch="batch_id"), f"{scratch}/exact")
+    assert seqs(exact) == [0, 1, 2, 3, 5, 8]
+    assert exact.exceptAll(df).count() == 0
+    marked = run(spark, df, lambda s: sx.stream_dedup_monotonic(s, keys, "t", batch="batch_id"), f"{scratch}/marked")
+    assert seqs(marked) == [0, 1, 5, 8]
