@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventsieve import operators as ops
@@ -173,3 +175,10 @@ def test_keys_of_several_columns(spark, scratch):
     assert exact.exceptAll(df).count() == 0
     marked = run(spark, df, lambda s: sx.stream_dedup_monotonic(s, keys, "t", batch="batch_id"), f"{scratch}/marked")
     assert seqs(marked) == [0, 1, 5, 8]
+
+
+def test_a_large_batch_can_be_read_by_several_tasks(spark, scratch):
+    df = spark.range(400_000).select(F.lit(3).alias("batch_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert land_batches(df, f"{scratch}/landing") == 1
+    (file,) = glob.glob(f"{scratch}/landing/batch_id=3/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 2
