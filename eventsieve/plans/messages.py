@@ -344,9 +344,11 @@ def lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_events_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, an estimate of distinct event times: the state an exact
-    streaming dedup must hold.  HyperLogLog++ at 1% relative error."""
+    streaming dedup must hold.  A HyperLogLog sketch at 1% relative error, which
+    stays small for sensors with few readings."""
     rows = _complete(spark, data_dir)
+    times = F.hll_sketch_agg(F.unix_micros("timestamp"), 14)
     return rows.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("timestamp", 0.01).alias("approx_distinct"),
+        F.hll_sketch_estimate(times).alias("approx_distinct"),
     )

@@ -50,6 +50,12 @@ def test_distinct_events_estimate_accuracy(spark, sf001):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_distinct_events_estimate_sorts_when_there_are_many_sensors(spark, sf0001):
+    """Only an object aggregate turns to sorting instead of holding a sketch per sensor."""
+    plan = messages.distinct_events_estimate(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
+
+
 def test_publish_readings_properties(spark, sf001):
     out = readings.publish_readings(spark, sf001)
     rows = out.collect()
