@@ -164,6 +164,19 @@ def test_many_keys_share_few_pieces_of_state(spark, scratch):
     assert marks.exceptAll(ops.high_water_marks(df).select("sensor_id", "mark")).count() == 0 and marks.count() == 2000
 
 
+def test_state_is_kept_in_few_partitions(spark, scratch):
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before, many = spark.conf.get(name), 2 * cores + 20
+    spark.conf.set(name, str(many))
+    try:
+        df = edge_table(spark).where("batch_id = 0")
+        assert seqs(run(spark, df, sx.stream_dedup_monotonic, scratch)) == seqs(ops.dedup_monotonic(df))
+        assert spark.conf.get(name) == str(many)
+    finally:
+        spark.conf.set(name, before)
+    assert len(glob.glob(f"{scratch}/checkpoint/state/0/[0-9]*")) == max(16, 2 * cores)
+
+
 def test_keys_of_several_columns(spark, scratch):
     big = 2**53
     rows = [(0, 0, "a", big, 5), (1, 0, "a", big + 1, 4), (2, 0, None, big + 1, 4), (3, 0, "a", None, 4), (4, 1, "a", big, 5),
