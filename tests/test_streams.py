@@ -177,6 +177,23 @@ def test_state_is_kept_in_few_partitions(spark, scratch):
     assert len(glob.glob(f"{scratch}/checkpoint/state/0/[0-9]*")) == max(16, 2 * cores)
 
 
+def test_log_lands_once_for_both_runs_around_a_lost_checkpoint(spark, scratch, monkeypatch):
+    from eventsieve.plans import streams as S
+
+    lost_at = dt.datetime(2026, 3, 2, 12, 1, tzinfo=dt.timezone.utc)  # within a two-minute window
+    value = F.format_string('{"sensor_id":%d,"temperature":20.5,"humidity":40.0,"timestamp":"2026-03-02T12:%02d:00Z"}',
+                            F.col("id") % 3, F.col("id"))
+    spark.range(4).select(
+        F.lit("0").cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds(F.lit(int(lost_at.timestamp())) + (F.col("id") - 2) * 40).alias("timestamp"),
+        F.lit(0).alias("timestampType")).write.parquet(f"{scratch}/sensor_messages.parquet")
+    landed = []
+    monkeypatch.setattr(S, "land_batches", lambda df, *rest: landed.append(df.count()) or land_batches(df, *rest))
+    got = sorted(tuple(r) for r in S.sensor_dedup_lost_checkpoint(spark, scratch, lost_at).collect())
+    assert got == sorted(tuple(r) for r in S.sensor_dedup_stream(spark, scratch).collect()) and len(got) == 4
+    assert sum(landed) == 4 + 4  # once for each job
+
+
 def test_keys_of_several_columns(spark, scratch):
     big = 2**53
     rows = [(0, 0, "a", big, 5), (1, 0, "a", big + 1, 4), (2, 0, None, big + 1, 4), (3, 0, "a", None, 4), (4, 1, "a", big, 5),
