@@ -44,12 +44,13 @@ _NOT_A_NUMBER = "NaN|INF|Infinity"
 
 def _bare_words(text: Column) -> Column:
     """Whether such a word stands outside the strings; only texts that have one are looked at closely."""
-    return text.rlike(_NOT_A_NUMBER) & F.regexp_replace(text, _STRING, "").rlike(_NOT_A_NUMBER)
+    found = text.contains("NaN") | text.contains("INF") | text.contains("Infinity")
+    return found & F.regexp_replace(text, _STRING, "").rlike(_NOT_A_NUMBER)
 
 
 def _time(text: Column, quoted: Column) -> Column:
     """Date-times (UTC unless they say otherwise) and unquoted epoch seconds; other text is null."""
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(text.endswith("Z") | text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     seconds = F.timestamp_micros(F.floor(text.try_cast("decimal(28,9)") * 1_000_000).cast("long"))
     return F.when(text.rlike(_DATE_TIME), zoned.try_cast("timestamp")).when(
         text.rlike(_NUMBER) & ~quoted, seconds)
