@@ -26,6 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsieve.operators.dedup import dedup_monotonic
 
+# A round's marks are broadcast up to this many rows; a job of many rounds sends them through the driver each time.
+ROUND_BROADCAST_ROWS = 100_000
 TAKEN_OVER = -1  # the round whose marks came from an earlier job
 
 
@@ -115,7 +117,7 @@ class MarkedRounds:
         stored = self.marks_after(previous)
         path = f"{self.root}/rows/round={round_id}"
         dedup_monotonic(rows, self.key, self.ts, self.order, batch=self.batch,
-                        initial_marks=stored).write.mode("overwrite").parquet(path)
+                        initial_marks=stored, max_broadcast_rows=ROUND_BROADCAST_ROWS).write.mode("overwrite").parquet(path)
         return self._finish(path, round_id, previous, stored)
 
     def _finish(self, path: str, round_id: int, previous: int | None, stored: DataFrame) -> DataFrame:

@@ -38,9 +38,11 @@ def _report(parsed: DataFrame, broken: Column, rows: DataFrame, batch: str) -> D
     """Per batch, what became of its messages; ``rows`` are the forwarded ones as written."""
     event = [batch, "sensor_id", "timestamp"]
     received = parsed.groupBy(batch).agg(F.count("*").alias("received"), F.count_if(broken).alias("incomplete"))
-    # Copies of an event time are counted before the join, so both sides have one row per event.
-    copies = parsed.where(~broken).groupBy(*event).agg(F.count("*").alias("copies"))
-    sent = copies.join(rows.select(*event), event).groupBy(batch).agg(
+    # Copies of an event time and its forwarded row meet in one shuffle; a join could broadcast a trigger's rows.
+    copies = parsed.where(~broken).select(*event, F.lit(1).alias("copies"), F.lit(0).alias("sent"))
+    events = copies.unionByName(rows.select(*event, F.lit(0).alias("copies"), F.lit(1).alias("sent"))).groupBy(*event).agg(
+        F.sum("copies").alias("copies"), F.sum("sent").alias("sent"))
+    sent = events.where("sent > 0").groupBy(batch).agg(
         F.count("*").alias("forwarded"), F.sum(F.col("copies") - 1).alias("repeated"))
     both = received.join(sent, batch, "left").na.fill(0, ["forwarded", "repeated"])
     stale = F.col("received") - F.col("incomplete") - F.col("repeated") - F.col("forwarded")

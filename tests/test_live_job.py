@@ -94,3 +94,14 @@ def test_starting_offsets_and_settings(job, utc):
     for settings in ({"security_protocol": "SASL_SSL"}, {"security_protocol": "TELNET"}):
         with pytest.raises(ValueError):
             job.run(connection={"bootstrap_servers": "broker:9092", **settings})
+
+
+def test_report_joins_no_single_messages(spark):
+    at = [F.timestamp_seconds(F.lit(s)) for s in (1, 2)]
+    parsed = spark.range(5).select(F.lit(7).cast("long").alias("w"), F.lit(1).alias("sensor_id"), F.when(F.col("id") < 3, at[0]).otherwise(at[1]).alias("timestamp"),
+                                   (F.col("id") == 4).alias("bad"))
+    rows = spark.range(1).select(F.lit(7).cast("long").alias("w"), F.lit(1).alias("sensor_id"), at[0].alias("timestamp"))
+    report = live._report(parsed, F.col("bad"), rows, "w")
+    assert [tuple(r) for r in report.collect()] == [(7, 5, 1, 1, 2, 1)]
+    # Only the two tables with one row per batch meet in a join.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
