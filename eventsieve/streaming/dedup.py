@@ -28,12 +28,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventsieve.functions.timecols import from_micros, to_micros
 from eventsieve.streaming import state as st
+from eventsieve.streaming.packed import GROUP, PACKED, ROWS, pack, unpack
 
 # Groups of keys that share one piece of state; a checkpoint is bound to their number.
 KEY_GROUPS = 256
 # The same for the exact rule, per span of event time.
 SPAN_GROUPS = 64
-_GROUP = "_group"
 # Event times that share one piece of the exact rule's state.
 _SPAN_US = 3_600_000_000
 _NO_TIME = -(1 << 63)
@@ -43,12 +43,7 @@ def _names(cols: Sequence[str] | str) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-# Payload types that do not survive pandas unchanged: NaN turns into null on
-# the way back to Arrow, and longs above 2**53 lose digits once a null makes
-# the column float.  They travel as text, which Spark casts back exactly.
-_AS_TEXT = (T.FloatType, T.DoubleType, T.LongType, T.DecimalType)
-
-
+# Other types of keys are held in state as text, which Spark casts back exactly.
 _PLAIN_KEYS = (T.IntegralType, T.StringType, T.BinaryType)
 
 
@@ -60,19 +55,19 @@ def _with_marks(d: DataFrame, keys: list[str], rule) -> DataFrame:
     """Run ``rule`` on groups of keys, with one mark per key as state."""
     marks = T.StructType([T.StructField(k, T.ArrayType(d.schema[k].dataType)) for k in keys]
                          + [T.StructField(st.MARK, T.ArrayType(T.LongType()))])
-    d = d.withColumn(_GROUP, _group_of(keys, KEY_GROUPS))
-    return d.groupBy(_GROUP).applyInPandasWithState(rule, d.schema, marks, "append", GroupStateTimeout.NoTimeout)
+    packed = d.withColumn(GROUP, _group_of(keys, KEY_GROUPS)).mapInArrow(pack, PACKED)
+    kept = packed.groupBy(GROUP).applyInPandasWithState(
+        rule, f"{ROWS} binary", marks, "append", GroupStateTimeout.NoTimeout)
+    return kept.mapInArrow(unpack, d.schema)
 
 
-def _prepared(df: DataFrame, keys: list[str], ts: str, order: list[str], floor_us: int):
+def _prepared(df: DataFrame, keys: list[str], ts: str, floor_us: int):
     cond = F.col(ts).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     micros = to_micros(F.col(ts), df.schema[ts].dataType)
     d = df.where(cond).withColumn(ts, micros).where(F.col(ts) > F.lit(floor_us))
-    texts = {f.name: f.dataType for f in df.schema.fields
-             if (f.name not in (*keys, ts, *order) and isinstance(f.dataType, _AS_TEXT))
-             or (f.name in keys and not isinstance(f.dataType, _PLAIN_KEYS))}
+    texts = {k: df.schema[k].dataType for k in keys if not isinstance(df.schema[k].dataType, _PLAIN_KEYS)}
     for name in texts:
         d = d.withColumn(name, F.col(name).cast("string"))
     return d, texts
@@ -97,7 +92,7 @@ def stream_dedup_monotonic(
 
     Without ``batch`` every trigger is one batch."""
     keys = _names(key)
-    d, texts = _prepared(df, keys, ts, [*_names(order), *([batch] if batch else [])], floor_us)
+    d, texts = _prepared(df, keys, ts, floor_us)
     out = _with_marks(d, keys, st.monotonic(keys, ts, _names(order), batch))
     return _restored(out, df, ts, texts)
 
@@ -114,7 +109,7 @@ def stream_dedup_strict(
     then ``order``.  Equal to the table form as long as each key's rows arrive
     in ``order``."""
     keys = _names(key)
-    d, texts = _prepared(df, keys, ts, [order, *([batch] if batch else [])], floor_us)
+    d, texts = _prepared(df, keys, ts, floor_us)
     out = _with_marks(d, keys, st.strict(keys, ts, order, batch))
     return _restored(out, df, ts, texts)
 
@@ -139,10 +134,10 @@ def stream_dedup_exact(
     texts = {f.name: f.dataType for f in df.schema.fields if f.name not in (ts, batch)}
     d = df.select(*[F.col(c).cast("string").alias(c) if c in texts else F.col(c) for c in df.columns if c != ts],
                   micros.alias("_time")).withColumns(
-        {"_span": F.floor(F.col("_time") / _SPAN_US), _GROUP: _group_of(keys, SPAN_GROUPS)})
+        {"_span": F.floor(F.col("_time") / _SPAN_US), GROUP: _group_of(keys, SPAN_GROUPS)})
     seen = T.StructType([*[T.StructField(f"key{i}", T.ArrayType(T.StringType())) for i in range(len(keys))],
                          T.StructField("sizes", T.ArrayType(T.IntegerType())), T.StructField("times", T.BinaryType())])
-    out = d.groupBy(_GROUP, "_span").applyInPandasWithState(
+    out = d.groupBy(GROUP, "_span").applyInPandasWithState(
         st.exact(keys, "_time", batch), d.schema, seen, "append", GroupStateTimeout.NoTimeout)
     time = F.when(F.col("_time") != _NO_TIME, F.col("_time"))
     return _restored(out.withColumn(ts, time), df, ts, texts)

@@ -8,8 +8,9 @@ pandas timestamps, so results do not depend on the session time zone.
 
 A trigger may carry several landed batches.  With ``batch``, a key's rows are
 taken batch by batch in ascending order and the mark rises after each, so the
-output does not depend on how many batches a trigger holds.  Arrow chunks are
-reduced one by one, so memory follows a group's distinct times, not its rows.
+output does not depend on how many batches a trigger holds.  The mark rules take
+packed rows (:mod:`eventsieve.streaming.packed`) run by run and keep of each run
+only what may still pass, so memory follows a group's output, not its rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+from eventsieve.streaming.packed import ROWS, from_cell, tables, to_cell
 
 MARK = "_mark"
 _LOWEST = np.iinfo(np.int64).min
@@ -32,13 +36,26 @@ def _starts(numbers: np.ndarray) -> np.ndarray:
     return np.r_[True, numbers[1:] != numbers[:-1]]
 
 
-def _highest_before(rows: pd.DataFrame, keys: list[str], arrival: list[str], ts: str) -> np.ndarray:
+def _places(column: pd.Series) -> np.ndarray:
+    """Integers in the order of the column's values, nulls last."""
+    if column.dtype.kind == "i":
+        return column.to_numpy()
+    codes, values = pd.factorize(column, sort=True)
+    return np.where(codes < 0, len(values), codes)
+
+
+def _changes(columns: list[np.ndarray]) -> np.ndarray:
+    """Whether each row differs from the one before it in any of ``columns``."""
+    return np.logical_or.reduce([_starts(c) for c in columns])
+
+
+def _highest_before(keys: list[np.ndarray], arrival: list[np.ndarray], times: np.ndarray) -> np.ndarray:
     """Per row, the latest time its key sent in earlier groups of ``arrival``; rows are sorted by both."""
-    starts = np.flatnonzero(_starts(_numbers(rows, [*keys, *arrival])))
-    owners = _numbers(rows, keys)[starts]
-    tops = pd.Series(np.maximum.reduceat(rows[ts].to_numpy(), starts)).groupby(owners).cummax().to_numpy()
-    before = np.where(_starts(owners), _LOWEST, np.r_[_LOWEST, tops[:-1]])
-    return np.repeat(before, np.diff(np.r_[starts, len(rows)]))
+    starts = np.flatnonzero(_changes([*keys, *arrival]))
+    first = _changes(keys)[starts]
+    tops = pd.Series(np.maximum.reduceat(times, starts)).groupby(np.cumsum(first)).cummax().to_numpy()
+    before = np.where(first, _LOWEST, np.r_[_LOWEST, tops[:-1]])
+    return np.repeat(before, np.diff(np.r_[starts, len(times)]))
 
 
 def _index(rows: pd.DataFrame, keys: list[str]) -> pd.Index:
@@ -68,42 +85,76 @@ class _Marks:
         self.state.update(tuple(tops[c].tolist() for c in [*self.keys, MARK]))
 
 
-def monotonic(keys: Sequence[str], ts: str, order: Sequence[str], batch: str | None = None):
-    """The micro-batch rule: per key and batch, rows newer than the mark, one per
-    time (smallest ``order``), emitted in ascending time; then the mark rises."""
-    keys, order, lead = list(keys), list(order), [batch] if batch else []
+def _by_runs(keys: list[str], ts: str, columns: list[str], passing):
+    """A state function that keeps the rows at the places that ``passing`` gives for a frame of ``columns``.
 
-    def firsts(rows: pd.DataFrame) -> pd.DataFrame:
-        event = [*keys, *lead, ts]
-        return rows.sort_values([*event, *order], kind="stable").drop_duplicates(subset=event)
+    ``passing`` must hold for parts of the rows: what it leaves out of a part
+    neither passes nor holds others back in the whole."""
 
     def step(group, chunks: Iterator[pd.DataFrame], state):
-        marks = _Marks(state, keys)
-        parts = [firsts(marks.newer(chunk, ts)) for chunk in chunks]
-        rows = firsts(pd.concat(parts, ignore_index=True)) if len(parts) > 1 else parts[0]
-        if not len(rows):
+        marks, parts = _Marks(state, keys), []
+        for table in tables(chunks):
+            rows = marks.newer(table.select(columns).to_pandas(), ts)
+            if len(rows):
+                rows = rows.iloc[passing(rows)]
+                parts.append((table.take(rows.index.to_numpy()), rows))
+        if not parts:
             return
+        kept, rows = pa.concat_tables([t for t, _ in parts]), pd.concat([r for _, r in parts], ignore_index=True)
         marks.rise(rows, ts)
-        yield rows[rows[ts].to_numpy() > _highest_before(rows, keys, lead, ts)] if batch else rows
+        yield pd.DataFrame({ROWS: [to_cell(kept.take(passing(rows)) if len(parts) > 1 else kept)]})
 
     return step
 
 
+def monotonic(keys: Sequence[str], ts: str, order: Sequence[str], batch: str | None = None):
+    """The micro-batch rule: per key and batch, rows newer than the mark, one per
+    time (smallest ``order``), emitted in ascending time; then the mark rises."""
+    keys, order, lead = list(keys), list(order), [batch] if batch else []
+
+    def passing(rows: pd.DataFrame) -> np.ndarray:
+        event = [_places(rows[c]) for c in [*keys, *lead, ts]]
+        at = np.lexsort([*(_places(rows[c]) for c in order[::-1]), *event[::-1]])
+        event = [c[at] for c in event]
+        first = _changes(event)
+        at, event = at[first], [c[first] for c in event]
+        return at[event[-1] > _highest_before(event[: len(keys)], event[len(keys) : -1], event[-1])] if batch else at
+
+    return _by_runs(keys, ts, list(dict.fromkeys([*keys, ts, *lead, *order])), passing)
+
+
+def _without_copies(rows: pa.Table, alike: np.ndarray) -> np.ndarray:
+    """Whether each row is the first of its full copies, which all have the same number in ``alike``."""
+    first = np.ones(len(alike), bool)
+    doubtful = np.flatnonzero(pd.Series(alike).duplicated(keep=False))
+    if len(doubtful):
+        # As text, null differs from NaN and every digit counts.
+        texts = pd.Series([repr(row) for row in rows.take(doubtful).to_pylist()])
+        first[doubtful] = ~texts.duplicated().to_numpy()
+    return first
+
+
 def strict(keys: Sequence[str], ts: str, order: str, batch: str | None = None):
     """The per-record rule: a row passes when its time is above the mark and
     above every row of its key that arrived before it, by ``batch``, then
     ``order``; rows that arrived together do not hold each other back, and full
     copies count once.  The mark becomes the largest time seen."""
     keys, arrival = list(keys), [batch, order] if batch else [order]
+    columns = list(dict.fromkeys([*keys, ts, *arrival]))
+
+    def passing(rows: pd.DataFrame) -> np.ndarray:
+        places = [_places(rows[c]) for c in [*keys, *arrival]]
+        at = np.lexsort(places[::-1])
+        places, times = [c[at] for c in places], rows[ts].to_numpy()[at]
+        return at[times > _highest_before(places[: len(keys)], places[len(keys) :], times)]
+
+    rule = _by_runs(keys, ts, columns, passing)
 
     def step(group, chunks: Iterator[pd.DataFrame], state):
-        marks = _Marks(state, keys)
-        parts = [marks.newer(chunk, ts).drop_duplicates() for chunk in chunks]
-        rows = pd.concat(parts, ignore_index=True).drop_duplicates().sort_values([*keys, *arrival], kind="stable")
-        if not len(rows):
-            return
-        marks.rise(rows, ts)
-        yield rows[rows[ts].to_numpy() > _highest_before(rows, keys, arrival, ts)]
+        for found in rule(group, chunks, state):
+            rows = from_cell(found[ROWS][0])
+            first = _without_copies(rows, _numbers(rows.select(columns).to_pandas(), columns))
+            yield found if first.all() else pd.DataFrame({ROWS: [to_cell(rows.filter(pa.array(first)))]})
 
     return step
 
