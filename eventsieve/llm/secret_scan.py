@@ -31,6 +31,8 @@ _KEYWORDS = {
     "ghs_": "platform", "ghr_": "platform", "npm_": "platform",
 }
 HEX_LENGTH = 32
+# Rows masked at a time, so that a task holds few texts twice.
+_ROWS = 500
 _automaton = None
 
 
@@ -126,7 +128,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 def _mask(mark: str):
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(a, _ROWS) for b in batches for a in range(0, b.num_rows, _ROWS)):
             texts = []
             for value in batch.column("text"):
                 text = value.as_py()
