@@ -26,11 +26,11 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every output bit depends on every input bit."""
     x = x.astype(np.uint64, copy=True)
-    x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    x ^= x >> np.uint64(32)
+    high = x >> np.uint64(32)
+    x ^= high
+    for _ in range(2):
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= np.right_shift(x, np.uint64(32), out=high)
     return x
 
 

@@ -39,22 +39,25 @@ _BYTE = constants(256, seed=91)
 _PARTS = "doc_id long, bucket long, part long"
 
 
-def _shift(values: np.ndarray, by: int) -> np.ndarray:
-    out = np.zeros_like(values)
-    out[: max(0, len(values) - by)] = values[by:]
+def _joined(left: np.ndarray, factor: np.uint64, right: np.ndarray, by: int) -> np.ndarray:
+    """``left * factor`` plus ``right`` from ``by`` places on, for the places where both are."""
+    n = max(0, min(len(left), len(right) - by))
+    out = left[:n] * factor
+    out += right[by : by + n]
     return out
 
 
 def passage_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the 25, the 50 and the 100 bytes that start at every place."""
+    """Hashes of the 25, the 50 and the 100 bytes that start at every place with as many bytes left."""
     step = constants(9, seed=92)
-    runs = {1: _BYTE[data]}
+    one = _BYTE[data]
+    runs = {1: one}
     for i, n in enumerate((1, 2, 4, 8)):
-        runs[2 * n] = runs[n] * step[3 + i] + _shift(runs[n], n)
-    first = runs[16] + _shift(runs[8], 16) * step[7] + _shift(runs[1], 24) * step[8]  # 16 + 8 + 1 bytes
-    first = mix(first)
-    half = mix(first * step[1] + _shift(first, _FIRST))
-    return first, half, mix(half * step[2] + _shift(half, 2 * _FIRST))
+        runs[2 * n] = _joined(runs[n], step[3 + i], runs[n], n)
+    end = _joined(runs[8], step[7], one * step[8], 8)
+    first = mix(_joined(runs[16], np.uint64(1), end, 16))  # 16 + 8 + 1 bytes
+    half = mix(_joined(first, step[1], first, _FIRST))
+    return first, half, mix(_joined(half, step[2], half, 2 * _FIRST))
 
 
 class _Strings:
@@ -62,17 +65,18 @@ class _Strings:
 
     def __init__(self, data: np.ndarray, at: np.ndarray):
         first, self.half, self.whole = passage_ids(data)
-        places = np.arange(len(data), dtype=np.uint64)
+        places = np.arange(len(first), dtype=np.uint64)
         smallest = (first & ~_LOW) | (_LOW - (places & _LOW))
         span = PASSAGE - _FIRST + 1
         reach = 1
         while 2 * reach <= span:
-            smallest = np.minimum(smallest, _shift(smallest, reach))
+            smallest = np.minimum(smallest[:-reach], smallest[reach:])
             reach *= 2
-        smallest = np.minimum(smallest, _shift(smallest, span - reach))
-        row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        good = np.flatnonzero(places.astype(np.int64) + PASSAGE <= at[1:][row])
-        owner, own_row = smallest[good], row[good]
+        smallest = np.minimum(smallest[: reach - span], smallest[span - reach :])
+        strings = np.maximum(0, np.diff(at) - PASSAGE + 1)
+        own_row = np.repeat(np.arange(len(at) - 1), strings)
+        good = np.arange(len(own_row)) + np.repeat(at[:-1] - np.cumsum(strings) + strings, strings)
+        owner = smallest[good]
         new = np.flatnonzero((owner[1:] != owner[:-1]) | (own_row[1:] != own_row[:-1])) + 1
         starts = np.concatenate([[0], new])[: len(good)].astype(np.int64)
         # First and last string of every run, its text, its anchor and where in the first string that lies.
