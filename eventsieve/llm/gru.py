@@ -14,18 +14,18 @@ OUTPUT_ROWS = 16384
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities of each row's scores, which are overwritten."""
-    scores -= scores.max(1, keepdims=True)
+    """Probabilities of each column's scores, which are overwritten."""
+    scores -= scores.max(0)
     np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
+    scores /= scores.sum(0)
     return scores
 
 
 def log_chance(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Natural log probability of the wanted column in each row of scores, which are overwritten."""
-    scores -= scores.max(1, keepdims=True)
-    given = scores[np.arange(len(wanted)), wanted]
-    return given - np.log(np.exp(scores, out=scores).sum(1))
+    """Natural log probability of the wanted row in each column of scores, which are overwritten."""
+    scores -= scores.max(0)
+    given = scores[wanted, np.arange(len(wanted))]
+    return given - np.log(np.exp(scores, out=scores).sum(0))
 
 
 def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
@@ -65,7 +65,10 @@ class ClassGRU:
         """Next state for a batch of input symbols; the second value is what training needs."""
         n = self.width
         given, past = self.weights[0][token], state @ self.weights[1]
-        gates = 1 / (1 + np.exp(-(given[:, : 2 * n] + past[:, : 2 * n])))
+        gates = given[:, : 2 * n] + past[:, : 2 * n]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         keep, reset = gates[:, :n], gates[:, n:]
         fresh = np.tanh(given[:, 2 * n :] + reset * past[:, 2 * n :])
         return fresh + keep * (state - fresh), (token, state, keep, reset, fresh, past[:, 2 * n :])
@@ -92,11 +95,18 @@ class ClassGRU:
                 updates += 1
                 size = np.sqrt(sum(float(np.vdot(g, g)) for g in grads))
                 for w, g, m, v in zip(self.weights, grads, first, second):
-                    g *= np.float32(min(1.0, 1.0 / (size + 1e-9)))
-                    m += np.float32(0.1) * (g - m)
-                    v += np.float32(0.01) * (g * g - v)
-                    root = np.sqrt(v * np.float32(1 / (1 - 0.99**updates))) + np.float32(1e-6)
-                    w -= np.float32(rate / (1 - 0.9**updates)) * m / root
+                    g *= np.float32(0.1 * min(1.0, 1.0 / (size + 1e-9)))
+                    m *= np.float32(0.9)
+                    m += g
+                    g *= g
+                    v *= np.float32(0.99)
+                    v += g  # a hundredth of the gradient's square
+                    root = np.sqrt(v, out=g)
+                    root *= np.float32(1 / np.sqrt(1 - 0.99**updates))
+                    root += np.float32(1e-6)
+                    change = np.divide(m, root, out=root)
+                    change *= np.float32(rate / (1 - 0.9**updates))
+                    w -= change
         return seen
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray, state: np.ndarray):
@@ -125,29 +135,45 @@ class ClassGRU:
     def _output_gradients(self, states: np.ndarray, wanted: np.ndarray, grads: list[np.ndarray]) -> np.ndarray:
         """Add the output weights' gradients to ``grads``; returns those of the states."""
         share = np.float32(1 / len(wanted))
-        error = softmax(states @ self.weights[2] + self.weights[3])
-        error[np.arange(len(wanted)), self.classes[wanted]] -= 1
+        error = softmax(self._class_scores(states))
+        error[self.classes[wanted], np.arange(len(wanted))] -= 1
         error *= share
-        grads[2] += states.T @ error
-        grads[3] += error.sum(0)
-        back = error @ self.weights[2].T
-        for rows, own, symbols, scores in self._within_classes(states, wanted):
+        grads[2] += states.T @ error.T
+        grads[3] += error.sum(1)
+        back = error.T @ self.weights[2].T
+        order, parts = self._within_classes(states, wanted)
+        inner = np.zeros_like(back)
+        for rows, own, symbols, scores in parts:
             error = softmax(scores)
-            error[np.arange(len(rows)), wanted[rows] - symbols.start] -= 1
+            error[wanted[order[rows]] - symbols.start, np.arange(len(own))] -= 1
             error *= share
-            grads[4][symbols] += error.T @ own
-            grads[5][symbols] += error.sum(0)
-            back[rows] += error @ self.weights[4][symbols]
+            grads[4][symbols] += error @ own
+            grads[5][symbols] += error.sum(1)
+            np.matmul(error.T, self.weights[4][symbols], out=inner[rows])
+        back[order] += inner
         return back
 
+    def _class_scores(self, states: np.ndarray) -> np.ndarray:
+        """Scores of all classes, one column per state: sums over short columns are far faster than over short rows."""
+        scores = self.weights[2].T @ states.T
+        scores += self.weights[3][:, None]
+        return scores
+
     def _within_classes(self, states: np.ndarray, wanted: np.ndarray):
-        """For each class of several symbols: the rows that want one, their states, its symbols and their scores."""
+        """An order of the rows by the symbol they want, and for each class of several
+        symbols: its rows in that order, their states, its symbols and their scores."""
         order = np.argsort(wanted, kind="stable")
         edges = np.searchsorted(wanted[order], self.starts)
         sorted_states = states[order]
-        for c in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.starts) > 1)).tolist():
-            symbols, own = slice(self.starts[c], self.starts[c + 1]), sorted_states[edges[c] : edges[c + 1]]
-            yield order[edges[c] : edges[c + 1]], own, symbols, own @ self.weights[4][symbols].T + self.weights[5][symbols]
+
+        def parts():
+            for c in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.starts) > 1)).tolist():
+                symbols, rows = slice(self.starts[c], self.starts[c + 1]), slice(edges[c], edges[c + 1])
+                scores = self.weights[4][symbols] @ sorted_states[rows].T
+                scores += self.weights[5][symbols, None]
+                yield rows, sorted_states[rows], symbols, scores
+
+        return order, parts()
 
     def flat(self) -> np.ndarray:
         """All weights in one array."""
@@ -188,7 +214,8 @@ class ClassGRU:
         return out
 
     def _log_chance_of(self, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        found = log_chance(states @ self.weights[2] + self.weights[3], self.classes[wanted])
-        for rows, _, symbols, scores in self._within_classes(states, wanted):
-            found[rows] += log_chance(scores, wanted[rows] - symbols.start)
+        found = log_chance(self._class_scores(states), self.classes[wanted])
+        order, parts = self._within_classes(states, wanted)
+        for rows, _, symbols, scores in parts:
+            found[order[rows]] += log_chance(scores, wanted[order[rows]] - symbols.start)
         return found

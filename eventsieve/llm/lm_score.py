@@ -46,7 +46,7 @@ def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     hashes, rows = word_hashes(data, at)
     _, ends, _ = word_spans(data, at)
     last = _BYTE[data[ends - 1]] + mix(_BYTE[data[np.maximum(ends - 2, 0)]])
-    group = OWN_CLASSES + (mix(last) >> np.uint64(33)).astype(np.int64) % ENDING_CLASSES
+    group = (OWN_CLASSES + (mix(last) >> np.uint64(33)).astype(np.int64) % ENDING_CLASSES).astype(np.uint8)
     places = rows[1:]
     out = np.insert(hashes.view(np.int64), places, _END_HASH)
     return out, np.insert(group, places, END), rows + np.arange(len(rows))
@@ -107,11 +107,12 @@ class Vocabulary:
 
     def find(self, tokens: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Symbol of every token."""
-        rest = np.searchsorted(self.classes, group)
+        rest = np.searchsorted(self.classes, np.arange(OWN_CLASSES + ENDING_CLASSES)).astype(np.uint16)[group]
         if not len(self.words):
             return rest
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, self.symbols[at], rest)
+        at = np.searchsorted(self.words, tokens)
+        np.minimum(at, len(self.words) - 1, out=at)
+        return np.where(self.words[at] == tokens, self.symbols.astype(np.uint16)[at], rest)
 
 
 @dataclass
@@ -135,7 +136,7 @@ def _symbol_rows(vocabulary: Vocabulary):
         turn = 0
         for batch in batches:
             for _, tokens, group, rows in _token_groups(batch.column("text")):
-                symbols = vocabulary.find(tokens, group).astype(np.uint16)
+                symbols = vocabulary.find(tokens, group)
                 part = np.repeat((turn + np.arange(len(rows) - 1)) % ROUNDS, np.diff(rows))
                 turn += len(rows) - 1
                 yield pa.RecordBatch.from_pydict({
