@@ -21,6 +21,9 @@ from eventsieve.llm.tokenize import token_pieces
 from eventsieve.operators.sizing import join_checked
 from eventsieve.session import stage
 
+# Words that a worker remembers while it encodes: the joins before have left executors with little free memory.
+CACHED_WORDS = 200_000
+
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; keep all where no document names its language."""
@@ -52,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts and pack them into sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(stage(token_pieces(docs, path), "pieces")[0])
+    return pack_pieces(stage(token_pieces(docs, path, cached_words=CACHED_WORDS), "pieces")[0])
 
 
 STAGES = [("language", language), ("near_dedup", near_dedup), ("secrets", secrets), ("mix", mix), ("pack", pack)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from eventsieve.llm.hashing import chunks
 
-# Words whose ids a worker remembers before it starts afresh (about 200 MB).
+# Words whose ids a worker remembers, also between tasks (about 200 MB).
 CACHED_WORDS = 1_000_000
 _tables: dict[str, WordIds] = {}
 
@@ -37,6 +37,8 @@ class WordIds(dict):
 
     Unknown words are encoded when they are first looked up.  The runs of
     letters, digits or other signs that words consist of are kept too, as text.
+    At most ``limit`` words are kept, in two halves: when the newer one is full,
+    the older one is dropped.  Words in use move to the newer half.
     """
 
     def __init__(self, path: str):
@@ -50,6 +52,8 @@ class WordIds(dict):
         self.special = regex.compile(b"|".join(regex.escape(t["content"].encode()) for t in spec["added_tokens"]))
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
+        self.limit = CACHED_WORDS
+        self.older: dict[bytes | str, bytes] = {}
 
     def _encode_run(self, run: str) -> bytes:
         if not (run.isascii() and run.isprintable()):
@@ -67,8 +71,11 @@ class WordIds(dict):
         return self._encode_run(text) if text.isalpha() else b"".join([self[r] for r in self.split.findall(text)])
 
     def __missing__(self, key: bytes | str) -> bytes:
-        ids = self._encode_word(key) if isinstance(key, bytes) else self._encode_run(key)
-        if len(self) >= CACHED_WORDS:
+        ids = self.older.pop(key, None)
+        if ids is None:
+            ids = self._encode_word(key) if isinstance(key, bytes) else self._encode_run(key)
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
         self[key] = ids
         return ids
@@ -81,12 +88,13 @@ def word_ids(path: str) -> WordIds:
     return _tables[path]
 
 
-def _pieces(path: str, length: int, end_id: int):
+def _pieces(path: str, length: int, end_id: int, cached_words: int = CACHED_WORDS):
     end = np.array([end_id], "<u4").tobytes()
     step = 4 * length
 
     def run(batches):
         table = word_ids(path)
+        table.limit = cached_words
         for batch in batches:
             ids = batch.column("doc_id")
             for row, data, at in chunks(batch.column("text")):
@@ -109,7 +117,9 @@ def _pieces(path: str, length: int, end_id: int):
     return run
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Encode every text, close it with ``end_id`` and cut it into pieces.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
@@ -118,7 +128,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     integers).  A piece holds ``length`` ids, the last of a document maybe
     fewer.  A null or empty text has the closing id only.  Repeated rows give
     repeated pieces.  ``tokenizer_path`` must be readable on every worker.
+    Each worker remembers the ids of up to ``cached_words`` words (about 200 bytes
+    each); fewer take less memory and more time, and change no result.
     """
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
-        _pieces(tokenizer_path, length, end_id),
+        _pieces(tokenizer_path, length, end_id, cached_words),
         "doc_id long, piece int, start long, length long, ids binary")

@@ -263,6 +263,18 @@ def test_pieces_and_packing(docs, texts, none):
     assert packing.pack_pieces(tokenize.token_pieces(none, path)).count() == 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
+def test_few_remembered_words_change_no_ids():
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    few, many = tokenize.WordIds(path), tokenize.WordIds(path)
+    few.limit = 32
+    for i in range(60):
+        for word in (b"often", b"word%d," % i, "Gr\u00f6\u00dfe".encode()):
+            assert few[word] == many[word]
+            assert len(few) + len(few.older) <= 32
+    assert b"often" in few or b"often" in few.older
+
+
 def test_swaps_empty_bins():
     lengths = np.array([6, 6, 5, 5, 4, 4], np.int64)
     bins = packing.improve([[0, 4], [1, 5], [2], [3]], lengths, 10)
